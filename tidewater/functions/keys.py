@@ -14,7 +14,7 @@ def _c(col: str | Column) -> Column:
 
 def is_hidden_key(key: str | Column = "key") -> Column:
     """True when any '/'-separated segment starts with '.' or '_'."""
-    return F.exists(F.split(_c(key), "/"), lambda s: s.startswith(".") | s.startswith("_"))
+    return _c(key).rlike(r"(^|/)[._]")
 
 
 def size_mb(size: str | Column = "size") -> Column:
