@@ -88,3 +88,16 @@ def duck_odd(odd_dir):
 @pytest.fixture()
 def warehouse(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def duck_for_folder():
+    cache = {}
+
+    def get(folder: str):
+        if folder not in cache:
+            path = os.path.join(data_root(), folder)
+            cache[folder] = (path, duck_for(path))
+        return cache[folder]
+
+    return get
