@@ -75,6 +75,13 @@ def duration_seconds() -> Column:
     return F.timestamp_diff("SECOND", F.col(PICKUP), F.col(DROPOFF))
 
 
+def hour_floor(ts: str | Column) -> Column:
+    """A timestamp_ntz truncated to its hour, staying timestamp_ntz."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, col), epoch)
+
+
 def normalized_borough(col: str | Column) -> Column:
     """Borough for grouping: trimmed and lower-cased, so padding and case don't split groups."""
     c = F.col(col) if isinstance(col, str) else col
