@@ -5,8 +5,9 @@ task: memory per group is fixed by the accuracy asked for, not by the rows.
 
 - quantiles: ``percentile_approx`` (a Greenwald-Khanna summary); accuracy A
   bounds the rank error by n / A and returns values that occur in the data.
-- distinct counts: ``approx_count_distinct`` (HyperLogLog++); relative
-  standard deviation 1% keeps estimates well inside 5%.
+- distinct counts: DataSketches HLL sketches (``hll_sketch_agg``), whose
+  binary buffer keeps aggregation code-generated; 2^14 to 2^16 buckets give
+  0.4-0.8% relative standard error, well inside 5%.
 - heavy hitters: ``freqItems`` (the Karp-Shenker-Papadimitriou counter, at
   most 1/support entries per task) proposes candidates that surely include
   every zone above the support; one more pass counts the candidates exactly.
@@ -22,7 +23,8 @@ from tidewater.functions import trips as tf
 from tidewater.sources import lake
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+# DataSketches HLL with 2^16 buckets: relative standard error about 0.4%.
+DISTINCT_LG_K = 16
 
 
 def duration_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -45,11 +47,16 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_quantiles(lake.trips(spark, data_dir))
 
 
-def od_pairs_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact trips and approximate distinct (pickup, dropoff) pairs per pickup date."""
+def od_pairs_per_day(trips: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact trips and approximate distinct (pickup, dropoff) pairs per pickup date.
+
+    Each pair is hashed to 64 bits and fed to a DataSketches HLL sketch per
+    date (2^14 buckets, about 0.8% relative standard error).
+    """
+    pair = F.xxhash64("PULocationID", "DOLocationID")
     return trips.groupBy(tf.pickup_date().alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("od_pairs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("od_pairs"),
     )
 
 
@@ -95,50 +102,42 @@ def _by_value(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = 100) -> DataFrame:
+def column_profile(df: DataFrame, lg_k: int = DISTINCT_LG_K, exact_below: int = 100) -> DataFrame:
     """Exact null counts and approximate distinct counts for every column.
 
-    One aggregation computes all null counts and HyperLogLog estimates.
-    Columns whose estimate is small (at most twice ``exact_below``) are then
-    counted exactly in a second pass, so small cardinalities are never
-    approximate; that pass groups only those low-cardinality columns,
-    unpivoted, and aggregates partially per task.
+    One aggregation computes every null count and a DataSketches HLL
+    sketch per column (``hll_sketch_agg``; a compact binary buffer, so the
+    aggregation keeps code generation, unlike HyperLogLog++ whose register
+    words each become a buffer field). Values are hashed with xxhash64
+    first so every type can be sketched; doubles compare by value.
+
+    Columns whose estimate is small (at most twice ``exact_below``) are
+    then counted exactly in a second aggregation with ``collect_set``;
+    the sets stay bounded because only those low-cardinality columns are
+    collected.
     """
     spark = df.sparkSession
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(_by_value(c, f.dataType), rsd).alias(f"d{i}"))
+        raw = F.col(f"`{f.name}`")
+        v = _by_value(raw, f.dataType)
+        aggs.append(F.count_if(raw.isNull()).alias(f"n{i}"))
+        sketch = F.hll_sketch_agg(F.when(raw.isNotNull(), F.xxhash64(v)), lg_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"d{i}"))
     first = df.agg(*aggs).first()
     nulls = {f.name: int(first[f"n{i}"]) for i, f in enumerate(fields)}
-    approx = {f.name: int(first[f"d{i}"]) for i, f in enumerate(fields)}
+    approx = {f.name: int(first[f"d{i}"] or 0) for i, f in enumerate(fields)}
     small = [(i, f) for i, f in enumerate(fields) if approx[f.name] <= 2 * exact_below]
     exact: dict[str, int] = {}
     if small:
-        pairs = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("k"),
-                        _by_value(F.col(f"`{f.name}`"), f.dataType).cast("string").alias("v"),
-                    )
-                    for _, f in small
-                ]
-            )
-        )
-        counted = (
-            df.select(pairs.alias("p"))
-            .filter(F.col("p.v").isNotNull())
-            .select("p.k", "p.v")
-            .distinct()
-            .groupBy("k")
-            .count()
-            .collect()
-        )
-        exact = {f.name: 0 for _, f in small}
-        exact.update({r["k"]: int(r["count"]) for r in counted})
+        counted = df.agg(
+            *[
+                F.size(F.collect_set(_by_value(F.col(f"`{f.name}`"), f.dataType))).alias(f"e{i}")
+                for i, f in small
+            ]
+        ).first()
+        exact = {f.name: int(counted[f"e{i}"]) for i, f in small}
     rows = [(f.name, nulls[f.name], exact.get(f.name, approx[f.name])) for f in fields]
     return spark.createDataFrame(rows, "column_name string, null_count bigint, approx_distinct bigint")
 
