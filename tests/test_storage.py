@@ -18,6 +18,7 @@ CASES = [
     (st.manifest_validation, st.MANIFEST_VALIDATION_SQL),
     (st.pending_files, st.PENDING_FILES_SQL),
     (st.listing_manifest_diff, st.LISTING_MANIFEST_DIFF_SQL),
+    (st.verify_raw_zone, st.VERIFY_RAW_ZONE_SQL),
 ]
 
 

@@ -162,6 +162,57 @@ FROM (SELECT DISTINCT bucket, key, size, etag FROM raw_objects WHERE size > 0)
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
+def buckets(listing: DataFrame) -> DataFrame:
+    """The zones a listing covers."""
+    return listing.select("bucket").distinct()
+
+
+def raw_trip_file_profile(listing: DataFrame, trips: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
+    """Each trip file of the zone with its size and the rows and columns loaded from it.
+
+    The per-file row counts are one aggregation over the loaded trips; the
+    column list is the trip table's own (its ``source_key`` excluded), so no
+    file body is read.
+    """
+    columns = [c for c in trips.columns if c != "source_key"]
+    rows = trips.groupBy(F.col("source_key").alias("key")).agg(F.count(F.lit(1)).alias("row_count"))
+    return (
+        distinct_objects(listing)
+        .filter(F.col("bucket") == zone)
+        .join(rows, "key")
+        .select(
+            "key",
+            F.col("size").alias("size_bytes"),
+            kf.size_mb("size").alias("size_mb"),
+            "row_count",
+            F.lit(len(columns)).cast("int").alias("n_columns"),
+            F.lit(",".join(columns)).alias("column_names"),
+        )
+    )
+
+
+def verify_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    import logging
+
+    listing = lake.objects(spark, data_dir)
+    names = [r.bucket for r in buckets(listing).orderBy("bucket").collect()]
+    logging.getLogger("tidewater.storage").info("buckets: %s", ", ".join(names))
+    return raw_trip_file_profile(listing, lake.trips(spark, data_dir))
+
+
+def _trip_column_list() -> str:
+    from tidewater.functions.trips import TRIP_COLUMNS
+
+    return ",".join(n for n, _ in TRIP_COLUMNS)
+
+
+VERIFY_RAW_ZONE_SQL = f"""
+SELECT o.key, o.size AS size_bytes, round_even(o.size / 1048576, 1) AS size_mb, t.n AS row_count,
+       CAST(20 AS INTEGER) AS n_columns, '{_trip_column_list()}' AS column_names
+FROM (SELECT DISTINCT bucket, key, size FROM raw_objects WHERE bucket = 'raw') o
+JOIN (SELECT source_key, count(*) AS n FROM taxi_trips GROUP BY 1) t ON t.source_key = o.key
+"""
+
 # --------------------------------------------------------------------------
 # Landing requests
 
