@@ -100,7 +100,12 @@ def flag_fare_outliers(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
     flagged when its score exceeds 1. Trips the model cannot describe
     (missing distance or times) keep null expectations and are not flagged.
     """
-    model, pu, do, mad = fit_fare_model(trips)
+    return score_fares(trips, fit_fare_model(trips), threshold)
+
+
+def score_fares(trips: DataFrame, fitted, threshold: float = 8.0) -> DataFrame:
+    """Expected fare, residual, score and flag for ``trips`` under a fitted fare model."""
+    model, pu, do, mad = fitted
     cols = trips.columns
     featured = _attach_rates(_with_basic_features(trips), pu, do)
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
