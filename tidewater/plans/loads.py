@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from tidewater.functions import footers as ff
 from tidewater.functions import trips as tf
 from tidewater.plans import inspect as ins
-from tidewater.plans.footers import schema_groups
 from tidewater.plans.storage import rejected_requests
 from tidewater.sources import lake
 from tidewater.sources.files import ensure_zone, read_footers, zone_path
@@ -187,10 +186,19 @@ class LoadReport:
 
 
 def require_one_schema(footers: DataFrame) -> None:
-    """Raise unless every file has the same column names, order and types."""
-    groups = schema_groups(footers).select("n_files", "keys", "columns").limit(5).collect()
+    """Raise unless every file has the same column names, order and types.
+
+    Only one example key per distinct schema reaches the driver, never the
+    file list.
+    """
+    groups = (
+        footers.groupBy(ff.signature(ff.footer_fields()).alias("columns"))
+        .agg(F.count(F.lit(1)).alias("n_files"), F.min("key").alias("example"))
+        .limit(5)
+        .collect()
+    )
     if len(groups) > 1:
-        detail = "; ".join(f"{g.n_files} file(s) like {g.keys[0]}: {list(g.columns)}" for g in groups)
+        detail = "; ".join(f"{g.n_files} file(s) like {g.example}: {list(g.columns)}" for g in groups)
         raise ValueError(f"files disagree on schema, refusing the load: {detail}")
 
 
@@ -429,15 +437,18 @@ def publish_by_pickup_month(
 ) -> DataFrame:
     """Publish trips partitioned by pickup month; rows per partition read back.
 
-    Rows are clustered by the partition value before the write so each
-    task writes few partition folders (no small-file explosion), and the
-    re-run replaces the table instead of appending.
+    Rows are range-partitioned on (pickup month, pickup time) before the
+    write: each task holds a contiguous slice, so it writes one or two
+    partition folders (no small-file explosion), while a busy month is
+    split over as many tasks as its size needs rather than funnelled into
+    one. A re-run replaces the table instead of appending.
     """
     spark = trips.sparkSession
     shaped = trips.withColumn("pickup_month", tf.month_of(tf.PICKUP))
     ensure_namespace(spark, _namespace(table))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     replace_table(
-        shaped.repartition("pickup_month").sortWithinPartitions("pickup_month"),
+        shaped.repartitionByRange(n, "pickup_month", tf.PICKUP),
         table,
         warehouse,
         partition_by=["pickup_month"],
