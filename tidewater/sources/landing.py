@@ -143,8 +143,12 @@ def land_files(
         F.lit(None).cast("string").alias("error"),
     )
     pending = valid.join(present, "key", "left_anti")
-    n = partitions or spark.sparkContext.defaultParallelism
-    copied = copy_requests(pending, root, run_started, n)
     out = status_dir or scratch_dir(spark, "landing-status")
-    skipped.unionByName(copied).write.mode("errorifexists").parquet(f"{out}/status")
+    if pending.isEmpty():
+        # Nothing to copy (a re-run): no copy tasks, no Python workers.
+        statuses = skipped
+    else:
+        n = partitions or spark.sparkContext.defaultParallelism
+        statuses = skipped.unionByName(copy_requests(pending, root, run_started, n))
+    statuses.write.mode("errorifexists").parquet(f"{out}/status")
     return spark.read.parquet(f"{out}/status")
