@@ -19,6 +19,7 @@ CASES = [
     (st.pending_files, st.PENDING_FILES_SQL),
     (st.listing_manifest_diff, st.LISTING_MANIFEST_DIFF_SQL),
     (st.verify_raw_zone, st.VERIFY_RAW_ZONE_SQL),
+    (st.landing_latency, st.LANDING_LATENCY_SQL),
 ]
 
 

@@ -323,3 +323,42 @@ SELECT key, 'requested_only' AS side FROM q WHERE key NOT IN (SELECT key FROM l)
 UNION ALL
 SELECT key, 'landed_only' AS side FROM l WHERE key NOT IN (SELECT key FROM q)
 """
+
+
+def request_to_landing(manifest: DataFrame, listing: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
+    """Seconds from a key's first valid request to its object's last modification.
+
+    One row per valid requested key that the zone lists. A negative
+    latency means the object was already there when it was first requested
+    (the request was a no-op). Requests are aggregated per key before the
+    join, so a key requested many times costs one row.
+    """
+    keys = valid_requests(manifest).select("key").distinct()
+    first = (
+        manifest.join(keys, "key", "left_semi")
+        .groupBy("key")
+        .agg(F.min("requested_at").alias("first_requested_at"))
+    )
+    landed = distinct_objects(listing).filter(F.col("bucket") == zone).select(
+        "key", F.col("last_modified").alias("landed_at")
+    )
+    return first.join(landed, "key").select(
+        "key",
+        "first_requested_at",
+        "landed_at",
+        F.timestamp_diff("SECOND", F.col("first_requested_at"), F.col("landed_at")).alias("latency_s"),
+    )
+
+
+def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return request_to_landing(lake.manifest(spark, data_dir), lake.objects(spark, data_dir))
+
+
+LANDING_LATENCY_SQL = _REASON_SQL + """,
+f AS (SELECT key, min(requested_at) AS first_requested_at FROM landing_manifest
+      WHERE key IN (SELECT key FROM r WHERE reason IS NULL) GROUP BY key),
+o AS (SELECT DISTINCT key, last_modified FROM raw_objects WHERE bucket = 'raw')
+SELECT f.key, f.first_requested_at, o.last_modified AS landed_at,
+       date_diff('second', f.first_requested_at, o.last_modified) AS latency_s
+FROM f JOIN o ON o.key = f.key
+"""
