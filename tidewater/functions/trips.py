@@ -114,9 +114,29 @@ def charges_sum() -> Column:
     return total
 
 
+def _year_month(month: Column) -> tuple[Column, Column]:
+    return (
+        F.substring(month, 1, 4).try_cast("int"),
+        F.substring(month, 6, 2).try_cast("int"),
+    )
+
+
 def month_start(month: Column) -> Column:
-    """First instant of a 'YYYY-MM' month as timestamp_ntz."""
-    return F.to_timestamp_ntz(F.concat(month, F.lit("-01 00:00:00")))
+    """First instant of a 'YYYY-MM' month as timestamp_ntz (null if not a month).
+
+    Built from integers rather than by parsing text, which is cheaper per
+    row and cannot fail on an odd key.
+    """
+    y, m = _year_month(month)
+    return F.make_timestamp_ntz(y, m, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def next_month_start(month: Column) -> Column:
+    """First instant of the month after a 'YYYY-MM' month."""
+    y, m = _year_month(month)
+    return F.make_timestamp_ntz(
+        y + (m == 12).cast("int"), m % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
 
 
 # Row validity rules of a trip load, in report order. A null never breaks a
@@ -134,12 +154,11 @@ def rule_checks() -> dict[str, Column]:
     """Each rule as a non-null boolean column."""
     fm = file_month()
     start = month_start(fm)
-    end = F.add_months(F.to_date(start), 1)
+    end = next_month_start(fm)
     pickup = F.col(PICKUP)
     checks = {
         "dropoff_before_pickup": F.col(DROPOFF) < pickup,
-        "pickup_outside_file_month": (pickup < start)
-        | (pickup >= F.to_timestamp_ntz(F.date_format(end, "yyyy-MM-dd 00:00:00"))),
+        "pickup_outside_file_month": (pickup < start) | (pickup >= end),
         "negative_total": F.col("total_amount") < 0,
         "unknown_zone": is_unknown_zone("PULocationID") | is_unknown_zone("DOLocationID"),
         "missing_passenger_count": F.col("passenger_count").isNull(),
@@ -148,10 +167,14 @@ def rule_checks() -> dict[str, Column]:
 
 
 def broken_rules() -> Column:
-    """Sorted array of the rules a row breaks (empty when it breaks none)."""
+    """Sorted array of the rules a row breaks (empty when it breaks none).
+
+    Built in sorted rule order with the misses removed by ``array_except``,
+    so no lambda (interpreted per row) is involved.
+    """
     checks = rule_checks()
-    arr = F.array(*[F.when(expr, F.lit(name)) for name, expr in checks.items()])
-    return F.array_sort(F.filter(arr, lambda x: x.isNotNull()))
+    arr = F.array(*[F.when(checks[name], F.lit(name)) for name in sorted(checks)])
+    return F.array_except(arr, F.array(F.lit(None).cast("string")))
 
 
 # Distance bins in miles; the right bound is included.
