@@ -22,6 +22,8 @@ landed, not copied twice.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +42,14 @@ def copy_requests(
     run_started: float,
     partitions: int,
     timeout_s: float = 300.0,
+    opener: Callable[[str], BinaryIO] | None = None,
 ) -> DataFrame:
-    """Copy each ``(url, key)`` of ``pending`` to ``root/key``; one status row per key."""
+    """Copy each ``(url, key)`` of ``pending`` to ``root/key``; one status row per key.
+
+    ``opener`` (url -> readable binary stream) replaces the built-in one for
+    sources that need their own client or credentials; it is shipped with
+    the tasks, so it must be picklable.
+    """
     root_uri = root.rstrip("/")
 
     def copy_batch(batches):
@@ -91,7 +99,7 @@ def copy_requests(
                 try:
                     dest_fs.create_dir(parent, recursive=True)
                     size = 0
-                    with open_source(url) as src:
+                    with (opener or open_source)(url) as src:
                         made_tmp = True
                         with dest_fs.open_output_stream(tmp) as dst:
                             while True:
@@ -123,6 +131,7 @@ def land_files(
     zone: str = RAW_ZONE,
     status_dir: str | None = None,
     partitions: int | None = None,
+    opener: Callable[[str], BinaryIO] | None = None,
 ) -> DataFrame:
     """Copy the valid requests of ``manifest`` into ``root``; ``key, status, size_bytes, error``.
 
@@ -149,6 +158,6 @@ def land_files(
         statuses = skipped
     else:
         n = partitions or spark.sparkContext.defaultParallelism
-        statuses = skipped.unionByName(copy_requests(pending, root, run_started, n))
+        statuses = skipped.unionByName(copy_requests(pending, root, run_started, n, opener=opener))
     statuses.write.mode("errorifexists").parquet(f"{out}/status")
     return spark.read.parquet(f"{out}/status")
