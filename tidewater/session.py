@@ -56,7 +56,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
     Used for intermediate tables that must outlive a lost executor, and for
     per-run working space of jobs that write files (status reports,
-    stand-in stores in tests).
+    test fixtures).
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
