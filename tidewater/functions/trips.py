@@ -166,15 +166,32 @@ def rule_checks() -> dict[str, Column]:
     return {name: F.coalesce(expr, F.lit(False)) for name, expr in checks.items()}
 
 
+def rule_mask() -> Column:
+    """The rules a row breaks as bits: bit i set for the i-th rule in sorted order."""
+    checks = rule_checks()
+    mask = F.lit(0)
+    for i, name in enumerate(sorted(checks)):
+        mask = mask + F.when(checks[name], F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
+def rules_of_mask(mask: Column) -> Column:
+    """The sorted rule names a mask stands for, looked up in a constant table of all 32 sets."""
+    names = sorted(RULES)
+    sets = [
+        F.array(*[F.lit(n) for i, n in enumerate(names) if m >> i & 1]).cast("array<string>")
+        for m in range(1 << len(names))
+    ]
+    return F.element_at(F.array(*sets), mask + 1)
+
+
 def broken_rules() -> Column:
     """Sorted array of the rules a row breaks (empty when it breaks none).
 
-    Built in sorted rule order with the misses removed by ``array_except``,
-    so no lambda (interpreted per row) is involved.
+    One integer per row and a lookup in a constant array: no per-row
+    sorting, set building or lambda.
     """
-    checks = rule_checks()
-    arr = F.array(*[F.when(checks[name], F.lit(name)) for name in sorted(checks)])
-    return F.array_except(arr, F.array(F.lit(None).cast("string")))
+    return rules_of_mask(rule_mask())
 
 
 # Distance bins in miles; the right bound is included.

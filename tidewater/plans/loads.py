@@ -537,10 +537,13 @@ SELECT * FROM (SELECT *, {_RULES_SQL} AS reasons FROM taxi_trips) WHERE len(reas
 
 def rule_breaks(trips: DataFrame) -> DataFrame:
     """Rows breaking each validity rule, per file month; a row counts once per rule."""
+    # Count per (month, rule set) first; only that small result is expanded into rules.
     return (
-        trips.select(tf.file_month().alias("file_month"), F.explode(tf.broken_rules()).alias("rule"))
+        trips.groupBy(tf.file_month().alias("file_month"), tf.rule_mask().alias("_mask"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("file_month", "_n", F.explode(tf.rules_of_mask(F.col("_mask"))).alias("rule"))
         .groupBy("file_month", "rule")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("_n").cast("bigint").alias("n_rows"))
     )
 
 
