@@ -8,9 +8,9 @@ Sinks are exactly-once too:
 - append-only results go to Spark's Parquet file sink, whose commit log
   (``_spark_metadata``) lists only the files of committed batches; a view
   over the sink folder publishes them as a table;
-- full results (a running aggregate without lateness bound) are swapped in
-  whole on every batch through :func:`tidewater.sources.tables.replace_table`,
-  which makes replaying a batch harmless.
+- a running aggregate without lateness bound runs in update mode; each
+  batch appends the totals it changed to a change log under its batch id
+  (skipped when replayed), and a view keeps the latest total per key.
 
 ``run_until_idle`` runs a query with ``availableNow``: it processes what is
 present, in bounded micro-batches, and stops; calling it again later is a
@@ -35,7 +35,6 @@ from tidewater.sources.tables import (
     quote_path,
     quoted_name,
     read_table,
-    replace_table,
     split_name,
 )
 
@@ -172,16 +171,24 @@ def hourly_zone_counts_stream(
     raw_root: str,
     schema: T.StructType,
     table: str,
-    warehouse: str,
+    changes_folder: str,
     checkpoint: str,
     files_per_batch: int = 2,
 ) -> DataFrame:
     """Maintain pickups per zone and clock hour; no row is ever dropped as late.
 
-    Without a lateness bound every window stays open, so each batch emits
-    the complete result and swaps it in as the table's new version; a
-    replayed batch swaps in the same rows again.
+    Without a lateness bound every window stays open, so the query runs in
+    update mode: each batch emits only the (hour, zone) counts it changed,
+    with their new totals. Those rows are appended to a change log under
+    their batch id, and the table is a view keeping the latest total per
+    (hour, zone). A batch's writes are proportional to what it changed, not
+    to the history; a replayed batch whose rows are already committed is
+    skipped.
     """
+    from pyarrow import fs as pafs
+
+    from tidewater.sources.files import _pyarrow_fs
+
     counts = (
         trip_stream(spark, raw_root, schema, files_per_batch)
         .groupBy(F.window(tf.PICKUP, "1 hour").alias("w"), F.col("PULocationID"))
@@ -193,19 +200,29 @@ def hourly_zone_counts_stream(
             "trips",
         )
     )
-    ensure_namespace(spark, ".".join(split_name(table)[:-1]))
+    log_fs, log_path = _pyarrow_fs(changes_folder)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table, warehouse)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch_id={batch_id}"
+        done = log_fs.get_file_info(f"{log_path.rstrip('/')}/{folder}/_SUCCESS")
+        if done.type != pafs.FileType.NotFound:
+            return
+        batch.write.mode("append").parquet(f"{changes_folder.rstrip('/')}/{folder}")
 
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_until_idle(query)
+    ensure_namespace(spark, ".".join(split_name(table)[:-1]))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted_name(table)} AS "
+        "SELECT window_start, window_end, PULocationID, max_by(trips, batch_id) AS trips "
+        f"FROM parquet.{quote_path(changes_folder)} GROUP BY window_start, window_end, PULocationID"
+    )
     return read_table(spark, table)
 
 
