@@ -20,6 +20,7 @@ CASES = [
     (st.listing_manifest_diff, st.LISTING_MANIFEST_DIFF_SQL),
     (st.verify_raw_zone, st.VERIFY_RAW_ZONE_SQL),
     (st.landing_latency, st.LANDING_LATENCY_SQL),
+    (st.late_file_arrivals, st.LATE_FILE_ARRIVALS_SQL),
 ]
 
 

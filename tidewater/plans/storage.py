@@ -362,3 +362,42 @@ SELECT f.key, f.first_requested_at, o.last_modified AS landed_at,
        date_diff('second', f.first_requested_at, o.last_modified) AS latency_s
 FROM f JOIN o ON o.key = f.key
 """
+
+
+def arrival_delay(listing: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
+    """Per monthly trip file in the zone: when it landed, relative to its month's end.
+
+    ``delay_hours`` is the whole hours from the first instant after the file
+    month to the object's last modification; negative when the file landed
+    before its month was over.
+    """
+    from tidewater.functions import footers as ff
+    from tidewater.functions import trips as tf
+
+    files = distinct_objects(listing).filter((F.col("bucket") == zone) & ff.is_trip_key("key"))
+    month = ff.trip_key_month("key")
+    return files.select(
+        "key",
+        month.alias("file_month"),
+        F.col("last_modified").alias("landed_at"),
+        F.timestamp_diff("HOUR", tf.next_month_start(month), F.col("last_modified")).alias("delay_hours"),
+    )
+
+
+def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_delay(lake.objects(spark, data_dir))
+
+
+def _late_file_arrivals_sql() -> str:
+    from tidewater.functions.footers import TRIP_KEY_PATTERN
+
+    return f"""
+SELECT key, regexp_extract(key, '{TRIP_KEY_PATTERN}', 1) AS file_month, last_modified AS landed_at,
+       CAST(trunc((epoch(last_modified) - epoch(CAST(regexp_extract(key, '{TRIP_KEY_PATTERN}', 1)
+                   || '-01' AS TIMESTAMP) + INTERVAL 1 MONTH)) / 3600) AS BIGINT) AS delay_hours
+FROM (SELECT DISTINCT bucket, key, last_modified FROM raw_objects)
+WHERE bucket = 'raw' AND regexp_matches(key, '{TRIP_KEY_PATTERN}')
+"""
+
+
+LATE_FILE_ARRIVALS_SQL = _late_file_arrivals_sql()
