@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.plans.footers import schema_groups
+from tidewater.plans.loads import verify_against
 from tidewater.sources import files as fs
 from tidewater.sources import tables as tb
 
@@ -185,3 +186,17 @@ def test_read_footers_groups_schemas(spark, tmp_path):
     got = {r.key.split("/")[0]: r.num_rows for r in footers.collect()}
     assert got == {"a": 5, "b": 3}
     assert schema_groups(footers).count() == 2
+
+
+def test_verify_against_reports_missing_and_drifted_tables(spark, warehouse):
+    trips = _trips(spark)
+    missing = verify_against(spark, "t5.none", trips).first()
+    assert (missing.table_exists, missing.schema_match, missing.table_rows) == (False, False, None)
+    tb.ensure_namespace(spark, "t5")
+    tb.replace_table(trips, "t5.trips", warehouse)
+    same = verify_against(spark, "t5.trips", trips).first()
+    assert (same.table_exists, same.schema_match, same.table_rows) == (True, True, 3)
+    drifted = trips.drop("flag").withColumn("tip", F.lit(1.0))
+    tb.replace_table(drifted, "t5.trips", warehouse)
+    after = verify_against(spark, "t5.trips", trips).first()
+    assert (after.table_exists, after.schema_match, after.table_rows) == (True, False, 3)

@@ -156,20 +156,40 @@ def scheduled_trip_load(
     return report
 
 
+def verify_against(spark: SparkSession, table: str, expected: DataFrame) -> DataFrame:
+    """Does ``table`` exist, with ``expected``'s column names, order and types, and how many rows?
+
+    Nullability is ignored (columns read back from Parquet are nullable).
+    Returns one row ``table_name, table_exists, schema_match, table_rows``;
+    a missing table gives false, false and null.
+    """
+    schema = "table_name string, table_exists boolean, schema_match boolean, table_rows bigint"
+    if not table_exists(spark, table):
+        return _one_row(spark, schema, (table, False, False, None))
+    target = read_table(spark, table)
+    return _one_row(spark, schema, (table, True, target.dtypes == expected.dtypes, target.count()))
+
+
 def verify_load(spark: SparkSession, uri: str, table: str) -> DataFrame:
-    """Does ``table`` exist, carry the file's schema (nullability ignored) and its row count?"""
+    """Verify ``table`` against the file at ``uri``: existence, schema and row count."""
     source = spark.read.parquet(uri)
     source_rows = source.count()
+    check = verify_against(spark, table, source).first()
     schema = (
         "table_name string, table_exists boolean, schema_match boolean, "
         "source_rows bigint, table_rows bigint, counts_match boolean"
     )
-    if not table_exists(spark, table):
-        return _one_row(spark, schema, (table, False, False, source_rows, None, False))
-    target = read_table(spark, table)
-    rows = target.count()
     return _one_row(
-        spark, schema, (table, True, target.dtypes == source.dtypes, source_rows, rows, rows == source_rows)
+        spark,
+        schema,
+        (
+            table,
+            check.table_exists,
+            check.schema_match,
+            source_rows,
+            check.table_rows,
+            check.table_rows is not None and check.table_rows == source_rows,
+        ),
     )
 
 
