@@ -6,6 +6,8 @@ and need no Python at run time.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,11 +77,23 @@ def duration_seconds() -> Column:
     return F.timestamp_diff("SECOND", F.col(PICKUP), F.col(DROPOFF))
 
 
+def wall_clock(value: _dt.datetime) -> Column:
+    """A timestamp_ntz literal for a naive datetime, independent of any time zone.
+
+    Built from text: a datetime literal would be read in the Python
+    process's zone and shifted into the session's when cast.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_floor(ts: str | Column) -> Column:
     """A timestamp_ntz truncated to its hour, staying timestamp_ntz."""
     col = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, col), epoch)
+    micros = F.timestamp_diff("MICROSECOND", epoch, col)
+    # pmod rounds down on both sides of 1970, where a plain difference would truncate.
+    floored = micros - F.pmod(micros, F.lit(3_600_000_000))
+    return F.timestamp_add("MICROSECOND", floored, epoch)
 
 
 def normalized_borough(col: str | Column) -> Column:

@@ -163,8 +163,8 @@ def hourly_demand_forecast(
     anchor = anchor or forecast_anchor(trips)
     start = anchor - _dt.timedelta(weeks=weeks)
     history = trips.filter(
-        (F.col(tf.PICKUP) >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col(tf.PICKUP) < F.lit(anchor).cast("timestamp_ntz"))
+        (F.col(tf.PICKUP) >= tf.wall_clock(start))
+        & (F.col(tf.PICKUP) < tf.wall_clock(anchor))
     ).select("PULocationID", _hour_of_week(F.col(tf.PICKUP)).alias("how"))
     total = history.select(F.count(F.lit(1))).scalar()
     shape = F.broadcast(
@@ -178,7 +178,7 @@ def hourly_demand_forecast(
     offset = (F.col("how") - F.lit(anchor_how) + F.lit(168)) % F.lit(168)
     return slots.join(shape, "how", "left").select(
         "PULocationID",
-        F.timestamp_add("HOUR", offset, F.lit(anchor).cast("timestamp_ntz")).alias("forecast_hour"),
+        F.timestamp_add("HOUR", offset, tf.wall_clock(anchor)).alias("forecast_hour"),
         (F.col("per_week") * F.coalesce(F.col("share"), F.lit(0.0))).alias("expected_pickups"),
     )
 
@@ -195,8 +195,8 @@ def backtest_forecast(trips: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame
     forecast = hourly_demand_forecast(trips, held_start, weeks)
     actual = (
         trips.filter(
-            (F.col(tf.PICKUP) >= F.lit(held_start).cast("timestamp_ntz"))
-            & (F.col(tf.PICKUP) < F.lit(anchor).cast("timestamp_ntz"))
+            (F.col(tf.PICKUP) >= tf.wall_clock(held_start))
+            & (F.col(tf.PICKUP) < tf.wall_clock(anchor))
         )
         .groupBy("PULocationID", tf.hour_floor(tf.PICKUP).alias("forecast_hour"))
         .agg(F.count(F.lit(1)).cast("double").alias("actual"))

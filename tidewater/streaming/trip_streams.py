@@ -228,11 +228,11 @@ def hourly_zone_counts_stream(
 
 def _as_instant(col: str) -> Column:
     """A wall-clock timestamp_ntz as the UTC instant it names (zone independent)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", tf.wall_clock(_EPOCH), F.col(col)))
 
 
 def _as_wall_clock(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), tf.wall_clock(_EPOCH))
 
 
 def hourly_zone_counts_with_lateness(
