@@ -164,6 +164,9 @@ def test_list_zone_and_summary(spark, tmp_path):
         ).collect()
     }
     assert summary == {"raw": (3, 262159), "gold": (0, 0), "missing": (0, 0)}
+    stamps = [r.last_modified for r in fs.list_zone(spark, raw, "raw").collect()]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert all(abs((now - t).total_seconds()) < 3600 for t in stamps)
 
 
 def test_wide_zone_is_not_cut_off(spark, tmp_path):

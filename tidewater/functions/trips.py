@@ -86,6 +86,13 @@ def wall_clock(value: _dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: str | Column) -> Column:
+    """An instant (timestamp) as its UTC wall-clock time (timestamp_ntz), whatever the session zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch)
+
+
 def hour_floor(ts: str | Column) -> Column:
     """A timestamp_ntz truncated to its hour, staying timestamp_ntz."""
     col = F.col(ts) if isinstance(ts, str) else ts

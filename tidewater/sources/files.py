@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.keys import size_mb
+from tidewater.functions.trips import utc_wall_clock
 
 
 def zone_path(root: str, key: str) -> str:
@@ -53,7 +54,7 @@ def list_zone(spark: SparkSession, root: str, zone: str | None = None) -> DataFr
     Spark skips zero-byte files and names starting with '_' or '.', as any
     Parquet reader of the zone would. A missing root lists as empty; any
     other error propagates. Keys come from ``path``, which is not
-    percent-encoded, relative to the root.
+    percent-encoded, relative to the root; ``last_modified`` is UTC.
     """
     schema = "bucket string, key string, size bigint, last_modified timestamp_ntz"
     try:
@@ -73,7 +74,7 @@ def list_zone(spark: SparkSession, root: str, zone: str | None = None) -> DataFr
         F.lit(zone or prefix.rstrip("/").rsplit("/", 1)[-1]).alias("bucket"),
         F.col("path").substr(start, F.lit(1 << 30)).alias("key"),
         F.col("length").alias("size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        utc_wall_clock("modificationTime").alias("last_modified"),
     )
 
 

@@ -232,7 +232,7 @@ def _as_instant(col: str) -> Column:
 
 
 def _as_wall_clock(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), tf.wall_clock(_EPOCH))
+    return tf.utc_wall_clock(instant)
 
 
 def hourly_zone_counts_with_lateness(
