@@ -22,6 +22,17 @@ def test_wall_clock_ignores_the_session_zone(spark):
     assert got == value
 
 
+def test_months_read_the_wall_clock(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),), (dt.datetime(999, 1, 1),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.m for r in df.select(tf.month_of("t").alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2025-03", "0999-01"]
+
+
 def test_hour_floor_keeps_wall_clock_type(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2025, 1, 1, 13, 59, 59),), (dt.datetime(1969, 12, 31, 23, 30),)], "t timestamp_ntz"

@@ -63,9 +63,13 @@ def file_month(key: str | Column = "source_key") -> Column:
 
 
 def month_of(ts: str | Column) -> Column:
-    """A timestamp as 'YYYY-MM'."""
+    """A wall-clock timestamp (or date) as 'YYYY-MM'.
+
+    Built from year() and month(), which read the wall clock as stored;
+    ``date_format`` would pass through the session time zone.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(col, "yyyy-MM")
+    return F.format_string("%04d-%02d", F.year(col), F.month(col))
 
 
 def pickup_date() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import footers as ff
+from tidewater.functions import trips as tf
 from tidewater.sources import lake
 from tidewater.sources.tables import read_table, table_exists
 
@@ -87,9 +88,7 @@ def month_to_month_drift(footers: DataFrame) -> DataFrame:
     prev = trips.select(
         "bucket",
         "series",
-        F.date_format(
-            F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM"
-        ).alias("month"),
+        tf.month_of(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1)).alias("month"),
         F.col("key").alias("prev_key"),
         F.col("fields").alias("prev_fields"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import keys as kf
+from tidewater.functions.trips import month_of
 from tidewater.sources import lake
 
 RAW_ZONE = "raw"
@@ -113,7 +114,7 @@ def monthly_growth(listing: DataFrame) -> DataFrame:
     """Objects and bytes landed per zone and month, with the zone's running total."""
     monthly = (
         distinct_objects(listing)
-        .groupBy(F.col("bucket"), F.date_format("last_modified", "yyyy-MM").alias("month"))
+        .groupBy(F.col("bucket"), month_of("last_modified").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_objects"), F.sum("size").alias("bytes"))
     )
     w = Window.partitionBy("bucket").orderBy("month").rowsBetween(
