@@ -113,6 +113,7 @@ def read_footers(spark: SparkSession, keys: DataFrame, root: str, zone: str = "r
 
     def read_batch(batches):
         import json
+        from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
         import pyarrow.parquet as pq
@@ -128,31 +129,33 @@ def read_footers(spark: SparkSession, keys: DataFrame, root: str, zone: str = "r
             return pafs.FileSystem.from_uri(uri)
 
         filesystem, base = open_fs(root_uri)
-        for pdf in batches:
-            out = []
-            for key in pdf["key"]:
-                with filesystem.open_input_file(f"{base}/{key}") as fh:
-                    meta = pq.ParquetFile(fh).metadata
-                    schema = meta.schema.to_arrow_schema()
-                fields = [
-                    {"name": f.name, "type": str(f.type), "nullable": f.nullable, "metadata": {}}
-                    for f in schema
-                ]
-                out.append(
-                    (
-                        zone,
-                        key,
-                        meta.num_rows,
-                        meta.num_row_groups,
-                        meta.created_by,
-                        json.dumps({"type": "struct", "fields": fields}, separators=(",", ":")),
-                    )
-                )
-            yield pd.DataFrame(
-                out,
-                columns=["bucket", "key", "num_rows", "num_row_groups", "created_by", "schema_json"],
+
+        def footer(key):
+            with filesystem.open_input_file(f"{base}/{key}") as fh:
+                meta = pq.ParquetFile(fh).metadata
+                schema = meta.schema.to_arrow_schema()
+            fields = [
+                {"name": f.name, "type": str(f.type), "nullable": f.nullable, "metadata": {}}
+                for f in schema
+            ]
+            return (
+                zone,
+                key,
+                meta.num_rows,
+                meta.num_row_groups,
+                meta.created_by,
+                json.dumps({"type": "struct", "fields": fields}, separators=(",", ":")),
             )
 
+        # Footer reads are small and wait on storage, so several run at once per task.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for pdf in batches:
+                out = list(pool.map(footer, pdf["key"]))
+                yield pd.DataFrame(
+                    out,
+                    columns=["bucket", "key", "num_rows", "num_row_groups", "created_by", "schema_json"],
+                )
+
     files = keys.select("key").distinct()
     n = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 12))
     return files.repartition(n, "key").mapInPandas(read_batch, FOOTER_COLUMNS)

@@ -43,6 +43,7 @@ def copy_requests(
     partitions: int,
     timeout_s: float = 300.0,
     opener: Callable[[str], BinaryIO] | None = None,
+    copies_per_task: int = 4,
 ) -> DataFrame:
     """Copy each ``(url, key)`` of ``pending`` to ``root/key``; one status row per key.
 
@@ -57,6 +58,7 @@ def copy_requests(
         import urllib.parse
         import urllib.request
         import uuid
+        from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
         from pyarrow import fs as pafs
@@ -81,44 +83,46 @@ def copy_requests(
             return filesystem.open_input_stream(path)
 
         dest_fs, base = open_fs(root_uri)
-        for pdf in batches:
-            out = []
-            for url, key in zip(pdf["url"], pdf["key"]):
-                final = f"{base}/{key}"
-                info = dest_fs.get_file_info(final)
-                if info.type == pafs.FileType.File:
-                    mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
-                    if mtime >= run_started:
-                        out.append((key, "landed", info.size, None))
-                    else:
-                        out.append((key, "skipped", None, None))
-                    continue
-                parent, name = os.path.split(final)
-                tmp = f"{parent}/_landing-{uuid.uuid4().hex}-{name}"
+
+        def copy_one(url, key):
+            final = f"{base}/{key}"
+            info = dest_fs.get_file_info(final)
+            if info.type == pafs.FileType.File:
+                mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
+                if mtime >= run_started:
+                    return (key, "landed", info.size, None)
+                return (key, "skipped", None, None)
+            parent, name = os.path.split(final)
+            tmp = f"{parent}/_landing-{uuid.uuid4().hex}-{name}"
+            made_tmp = False
+            try:
+                dest_fs.create_dir(parent, recursive=True)
+                size = 0
+                with (opener or open_source)(url) as src:
+                    made_tmp = True
+                    with dest_fs.open_output_stream(tmp) as dst:
+                        while True:
+                            chunk = src.read(CHUNK_BYTES)
+                            if not chunk:
+                                break
+                            dst.write(chunk)
+                            size += len(chunk)
+                dest_fs.move(tmp, final)
                 made_tmp = False
-                try:
-                    dest_fs.create_dir(parent, recursive=True)
-                    size = 0
-                    with (opener or open_source)(url) as src:
-                        made_tmp = True
-                        with dest_fs.open_output_stream(tmp) as dst:
-                            while True:
-                                chunk = src.read(CHUNK_BYTES)
-                                if not chunk:
-                                    break
-                                dst.write(chunk)
-                                size += len(chunk)
-                    dest_fs.move(tmp, final)
-                    made_tmp = False
-                    out.append((key, "landed", size, None))
-                except Exception as e:  # one file's failure is its status, not the job's
-                    if made_tmp:
-                        try:
-                            dest_fs.delete_file(tmp)
-                        except Exception:
-                            pass
-                    out.append((key, "failed", None, f"{type(e).__name__}: {e}"[:2000]))
-            yield pd.DataFrame(out, columns=["key", "status", "size_bytes", "error"])
+                return (key, "landed", size, None)
+            except Exception as e:  # one file's failure is its status, not the job's
+                if made_tmp:
+                    try:
+                        dest_fs.delete_file(tmp)
+                    except Exception:
+                        pass
+                return (key, "failed", None, f"{type(e).__name__}: {e}"[:2000])
+
+        # Copies wait on the network and storage, so a few run at once per task.
+        with ThreadPoolExecutor(max_workers=max(1, copies_per_task)) as pool:
+            for pdf in batches:
+                out = list(pool.map(copy_one, pdf["url"], pdf["key"]))
+                yield pd.DataFrame(out, columns=["key", "status", "size_bytes", "error"])
 
     return pending.repartition(partitions, "key").mapInPandas(copy_batch, STATUS_SCHEMA)
 
