@@ -35,7 +35,8 @@ def _trips(spark):
 def test_replace_keeps_rows_and_takes_new_schema(spark, warehouse):
     tb.ensure_namespace(spark, "t1")
     trips = _trips(spark)
-    tb.replace_table(trips, "t1.trips", warehouse)
+    published = tb.replace_table(trips, "t1.trips", warehouse)
+    assert tb.table_location(spark, "t1.trips").endswith(published.path.split("/")[-1])
     got = tb.read_table(spark, "t1.trips")
     assert got.dtypes == trips.dtypes
     assert got.exceptAll(trips).count() == 0 and trips.exceptAll(got).count() == 0

@@ -13,11 +13,12 @@ footers, and table rows are counted by reading the table back.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ from tidewater.sources.tables import (
     replace_table,
     split_name,
     table_exists,
+    version_folder,
 )
 
 log = logging.getLogger("tidewater.loads")
@@ -284,8 +286,6 @@ def replace_partition(
     throughout. Creates the partitioned table on first use. Returns the
     rows written.
     """
-    from tidewater.sources.tables import _version_folder
-
     spark = df.sparkSession
     qname = quoted_name(table)
     ensure_namespace(spark, _namespace(table))
@@ -295,10 +295,8 @@ def replace_partition(
             f"CREATE TABLE {qname} ({_ddl_columns(df.schema)}, {quote_ident(column)} string) "
             f"USING parquet PARTITIONED BY ({quote_ident(column)}) LOCATION {_sql_string(base)}"
         )
-    folder = _version_folder(warehouse, f"{table}.{column}={value}")
-    from pyspark.sql import Observation
-
-    obs = Observation(f"partition_{abs(hash((table, value))) % 10**8}")
+    folder = version_folder(warehouse, *split_name(table), f"{column}={value}")
+    obs = Observation(f"partition_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
     spec = f"PARTITION ({quote_ident(column)} = {_sql_string(value)})"
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qname}").collect()}

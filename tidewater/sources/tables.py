@@ -88,9 +88,9 @@ class Published:
     rows_written: int | None
 
 
-def _version_folder(warehouse: str, name: str) -> str:
+def version_folder(warehouse: str, *parts: str) -> str:
+    """A new, never-used folder for one version of a table's data under the warehouse."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    parts = split_name(name)
     return "/".join([warehouse.rstrip("/"), *parts, f"v-{stamp}-{uuid.uuid4().hex[:8]}"])
 
 
@@ -127,7 +127,7 @@ def replace_table(
             raise RuntimeError(
                 f"{name} is a {kind} table; it cannot be swapped safely, drop it first"
             )
-    path = _version_folder(warehouse, name)
+    path = version_folder(warehouse, *split_name(name))
     writer = counted.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
