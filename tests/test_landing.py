@@ -26,11 +26,18 @@ class _CutStream(io.RawIOBase):
 
 
 def fake_opener(url: str):
-    # Made-up sources for the test: a good body, an HTTP error and a cut stream.
+    # Made-up sources for the test: a good body, an HTTP error, a cut stream,
+    # and a server that fails once (HTTP 503) before serving.
     if url.endswith("/ok"):
         return io.BytesIO(b"y" * 3000)
     if url.endswith("/missing"):
         raise urllib.error.HTTPError(url, 404, "Not Found", {}, None)
+    if "/flaky/" in url:
+        marker = url.rsplit("/flaky/", 1)[1]
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise urllib.error.HTTPError(url, 503, "Service Unavailable", {}, None)
+        return io.BytesIO(b"z" * 10)
     return _CutStream()
 
 
@@ -65,3 +72,14 @@ def test_listed_keys_are_skipped_by_key_alone(spark, tmp_path):
     got = land_files(spark, manifest, str(tmp_path / "raw"), listing, opener=fake_opener).collect()
     assert [(r.key, r.status) for r in got] == [("nyc/old.parquet", "skipped")]
     assert not os.path.exists(tmp_path / "raw" / "nyc" / "old.parquet")
+
+
+def test_transient_errors_are_retried(spark, tmp_path):
+    marker = str(tmp_path / "served-once")
+    manifest = spark.createDataFrame(
+        [(f"https://files.example/flaky/{marker}", "nyc/flaky.parquet")], "url string, key string"
+    )
+    listing = spark.createDataFrame([], "bucket string, key string, size bigint")
+    got = land_files(spark, manifest, str(tmp_path / "raw"), listing, opener=fake_opener).collect()
+    assert [(r.key, r.status, r.size_bytes) for r in got] == [("nyc/flaky.parquet", "landed", 10)]
+    assert sorted(os.listdir(tmp_path / "raw" / "nyc")) == ["flaky.parquet"]

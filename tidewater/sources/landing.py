@@ -44,17 +44,23 @@ def copy_requests(
     timeout_s: float = 300.0,
     opener: Callable[[str], BinaryIO] | None = None,
     copies_per_task: int = 4,
+    retries: int = 2,
+    backoff_s: float = 1.0,
 ) -> DataFrame:
     """Copy each ``(url, key)`` of ``pending`` to ``root/key``; one status row per key.
 
     ``opener`` (url -> readable binary stream) replaces the built-in one for
     sources that need their own client or credentials; it is shipped with
-    the tasks, so it must be picklable.
+    the tasks, so it must be picklable. Transient failures (connection
+    errors, HTTP 5xx and 429) are retried ``retries`` times with doubling
+    waits; each attempt writes a fresh temporary file.
     """
     root_uri = root.rstrip("/")
 
     def copy_batch(batches):
         import os
+        import time
+        import urllib.error
         import urllib.parse
         import urllib.request
         import uuid
@@ -84,14 +90,12 @@ def copy_requests(
 
         dest_fs, base = open_fs(root_uri)
 
-        def copy_one(url, key):
-            final = f"{base}/{key}"
-            info = dest_fs.get_file_info(final)
-            if info.type == pafs.FileType.File:
-                mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
-                if mtime >= run_started:
-                    return (key, "landed", info.size, None)
-                return (key, "skipped", None, None)
+        def retryable(error):
+            if isinstance(error, urllib.error.HTTPError):
+                return error.code >= 500 or error.code == 429
+            return isinstance(error, (ConnectionError, TimeoutError, urllib.error.URLError))
+
+        def copy_attempt(url, key, final):
             parent, name = os.path.split(final)
             tmp = f"{parent}/_landing-{uuid.uuid4().hex}-{name}"
             made_tmp = False
@@ -108,15 +112,31 @@ def copy_requests(
                             dst.write(chunk)
                             size += len(chunk)
                 dest_fs.move(tmp, final)
-                made_tmp = False
-                return (key, "landed", size, None)
-            except Exception as e:  # one file's failure is its status, not the job's
+                return size
+            except BaseException:
                 if made_tmp:
                     try:
                         dest_fs.delete_file(tmp)
                     except Exception:
                         pass
-                return (key, "failed", None, f"{type(e).__name__}: {e}"[:2000])
+                raise
+
+        def copy_one(url, key):
+            final = f"{base}/{key}"
+            info = dest_fs.get_file_info(final)
+            if info.type == pafs.FileType.File:
+                mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
+                if mtime >= run_started:
+                    return (key, "landed", info.size, None)
+                return (key, "skipped", None, None)
+            for attempt in range(retries + 1):
+                try:
+                    return (key, "landed", copy_attempt(url, key, final), None)
+                except Exception as e:  # one file's failure is its status, not the job's
+                    if attempt < retries and retryable(e):
+                        time.sleep(backoff_s * (2 ** attempt))
+                        continue
+                    return (key, "failed", None, f"{type(e).__name__}: {e}"[:2000])
 
         # Copies wait on the network and storage, so a few run at once per task.
         with ThreadPoolExecutor(max_workers=max(1, copies_per_task)) as pool:
@@ -136,6 +156,7 @@ def land_files(
     status_dir: str | None = None,
     partitions: int | None = None,
     opener: Callable[[str], BinaryIO] | None = None,
+    retries: int = 2,
 ) -> DataFrame:
     """Copy the valid requests of ``manifest`` into ``root``; ``key, status, size_bytes, error``.
 
@@ -162,6 +183,6 @@ def land_files(
         statuses = skipped
     else:
         n = partitions or spark.sparkContext.defaultParallelism
-        statuses = skipped.unionByName(copy_requests(pending, root, run_started, n, opener=opener))
+        statuses = skipped.unionByName(copy_requests(pending, root, run_started, n, opener=opener, retries=retries))
     statuses.write.mode("errorifexists").parquet(f"{out}/status")
     return spark.read.parquet(f"{out}/status")
