@@ -325,7 +325,7 @@ def rows_per_partition(spark: SparkSession, table: str, column: str) -> DataFram
 
 def canonical_trip_schema() -> T.StructType:
     return T.StructType(
-        [T.StructField(n, T._parse_datatype_string(t), True) for n, t in tf.TRIP_COLUMNS]
+        [T.StructField(n, T.DataType.fromDDL(t), True) for n, t in tf.TRIP_COLUMNS]
     )
 
 
@@ -405,8 +405,7 @@ def conform_files(
     )
     parts, deviation_rows = [], []
     for layout in layouts:
-        fields = [(f["name"], T._parse_datatype_string(ff.SPARK_TYPE_OF.get(f["type"], f["type"])).simpleString())
-                  for f in layout.fields]
+        fields = [(f["name"], ff.SPARK_TYPE_OF.get(f["type"], f["type"])) for f in layout.fields]
         exprs, deviations, checks = _plan_projection(fields, canonical)
         frame = spark.read.parquet(*[zone_path(root, k) for k in layout.keys])
         if checks:
