@@ -55,3 +55,17 @@ def test_forecast_covers_the_next_week(spark, sf_dir):
     assert span[1] == dt.datetime(2026, 1, 7, 23)
     per_zone = out.groupBy("PULocationID").count().select(F.min("count"), F.max("count")).first()
     assert per_zone[0] == per_zone[1] == 168
+
+
+def test_no_ordinary_trips_flags_nothing(spark, sf_dir):
+    voids = lake.trips(spark, sf_dir).filter("fare_amount < 0")
+    out = models.flag_fare_outliers(voids)
+    assert out.count() == voids.count()
+    assert out.filter("is_outlier OR expected_fare IS NOT NULL").count() == 0
+
+
+def test_forecast_needs_trips(spark, sf_dir):
+    import pytest
+
+    with pytest.raises(ValueError):
+        models.hourly_demand_forecast(lake.trips(spark, sf_dir).limit(0))

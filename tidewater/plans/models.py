@@ -100,6 +100,15 @@ def flag_fare_outliers(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
     flagged when its score exceeds 1. Trips the model cannot describe
     (missing distance or times) keep null expectations and are not flagged.
     """
+    if _trainable(_with_basic_features(trips)).isEmpty():
+        # Nothing ordinary to learn from: every trip keeps a null expectation.
+        return trips.select(
+            *trips.columns,
+            F.lit(None).cast("double").alias("expected_fare"),
+            F.lit(None).cast("double").alias("fare_residual"),
+            F.lit(None).cast("double").alias("outlier_score"),
+            F.lit(False).alias("is_outlier"),
+        )
     return score_fares(trips, fit_fare_model(trips), threshold)
 
 
@@ -144,6 +153,8 @@ def _hour_of_week(ts) -> F.Column:
 def forecast_anchor(trips: DataFrame) -> _dt.datetime:
     """The first hour after the latest file month: the forecast week starts there."""
     last = trips.select(F.max(tf.file_month())).first()[0]
+    if not last:
+        raise ValueError("no trips with a file month to forecast from")
     year, month = int(last[:4]), int(last[5:7])
     return _dt.datetime(year + (month == 12), month % 12 + 1, 1)
 
