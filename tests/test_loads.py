@@ -42,3 +42,10 @@ def test_pickup_month_partitions_prune(spark, sf_dir):
     loads.partition_trips_by_pickup_month(spark, sf_dir)
     pruned = read_table(spark, "nyc.trips_by_pickup_month").filter("pickup_month = '2025-03'")
     assert "PartitionFilters: [isnotnull(pickup_month" in plan_of(pruned)
+
+
+def test_quarantine_of_no_rows(spark, sf_dir, warehouse):
+    empty = lake.trips(spark, sf_dir).limit(0)
+    held = loads.split_valid_rows(empty, "e.clean", "e.held", warehouse)
+    assert held.count() == 0 and held.columns[-1] == "reasons"
+    assert read_table(spark, "e.clean").count() == 0

@@ -63,6 +63,14 @@ def test_empty_input_gives_empty_table_with_schema(spark, warehouse):
     assert published.rows_written == 0 and got.count() == 0 and got.dtypes == empty.dtypes
 
 
+def test_empty_partitioned_input_keeps_schema(spark, warehouse):
+    tb.ensure_namespace(spark, "t6")
+    empty = _trips(spark).limit(0)
+    tb.replace_table(empty, "t6.trips", warehouse, partition_by=["flag"])
+    got = tb.read_table(spark, "t6.trips")
+    assert got.count() == 0 and sorted(got.columns) == sorted(empty.columns)
+
+
 def test_refuses_to_swap_a_real_table(spark, warehouse, tmp_path):
     tb.ensure_namespace(spark, "t4")
     spark.sql(f"CREATE TABLE t4.managed (a int) USING parquet LOCATION '{tmp_path}/managed'")

@@ -133,6 +133,11 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
+    if rows == 0 and partition_by:
+        # A partitioned write of no rows leaves no file to read a schema from;
+        # an unpartitioned empty write keeps every column, partition ones included.
+        path = version_folder(warehouse, *split_name(name))
+        df.write.mode("errorifexists").parquet(path)
     spark.sql(f"CREATE OR REPLACE VIEW {qname} AS SELECT * FROM parquet.{quote_path(path)}")
     return Published(name, path, rows)
 
