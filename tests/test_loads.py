@@ -49,3 +49,56 @@ def test_quarantine_of_no_rows(spark, sf_dir, warehouse):
     held = loads.split_valid_rows(empty, "e.clean", "e.held", warehouse)
     assert held.count() == 0 and held.columns[-1] == "reasons"
     assert read_table(spark, "e.clean").count() == 0
+
+
+def _write_trip_like(path, passenger_counts, rename_fee=False, extra=False):
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidewater.functions.trips import TRIP_COLUMNS
+
+    arrow = {
+        "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(),
+        "string": pa.string(), "timestamp_ntz": pa.timestamp("us"),
+    }
+    n = len(passenger_counts)
+    cols, names = [], []
+    for name, typ in TRIP_COLUMNS:
+        if name == "passenger_count":
+            cols.append(pa.array(passenger_counts, pa.float64()))
+        elif typ == "timestamp_ntz":
+            cols.append(pa.array([dt.datetime(2025, 1, 1, 8)] * n, arrow[typ]))
+        elif typ == "string":
+            cols.append(pa.array(["N"] * n, arrow[typ]))
+        else:
+            cols.append(pa.array([1] * n, arrow[typ]) if typ != "double" else pa.array([1.5] * n, arrow[typ]))
+        names.append("airport_fee" if (rename_fee and name == "Airport_fee") else name)
+    if extra:
+        cols.append(pa.array([None] * n, pa.string()))
+        names.append("surprise")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.table(cols, names=names), path)
+
+
+def test_drifted_files_conform_and_refuse_lossy_columns(spark, tmp_path):
+    import pytest as _pytest
+
+    root = str(tmp_path / "raw")
+    # Made-up monthly files: one clean, one with renamed and extra columns.
+    _write_trip_like(f"{root}/m1/part-00000.parquet", [1.0, 2.0, None])
+    _write_trip_like(f"{root}/m2/part-00000.parquet", [3.0], rename_fee=True, extra=True)
+    keys = spark.createDataFrame([("m1/part-00000.parquet",), ("m2/part-00000.parquet",)], "key string")
+    rows, report = loads.conform_files(spark, root, keys, loads.canonical_trip_schema())
+    assert rows.dtypes == [(f.name, f.dataType.simpleString()) for f in loads.canonical_trip_schema().fields]
+    assert sorted(r.passenger_count for r in rows.collect() if r.passenger_count is not None) == [1, 2, 3]
+    assert rows.filter("Airport_fee IS NULL").count() == 0
+    kinds = {(r.key, r.kind) for r in report.collect()}
+    assert ("m2/part-00000.parquet", "renamed") in kinds and ("m2/part-00000.parquet", "extra") in kinds
+    # A fraction in a column that must become an integer is refused, not truncated.
+    _write_trip_like(f"{root}/m3/part-00000.parquet", [1.5])
+    bad = spark.createDataFrame([("m3/part-00000.parquet",)], "key string")
+    with _pytest.raises(ValueError, match="fraction"):
+        loads.conform_files(spark, root, bad, loads.canonical_trip_schema())
