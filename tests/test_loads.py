@@ -102,3 +102,22 @@ def test_drifted_files_conform_and_refuse_lossy_columns(spark, tmp_path):
     bad = spark.createDataFrame([("m3/part-00000.parquet",)], "key string")
     with _pytest.raises(ValueError, match="fraction"):
         loads.conform_files(spark, root, bad, loads.canonical_trip_schema())
+
+
+def test_replacing_a_month_keeps_the_others(spark, warehouse):
+    spark.sql("DROP TABLE IF EXISTS m.by_month")
+    jan = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    feb = spark.createDataFrame([(3, "c")], "id int, v string")
+    assert loads.replace_partition(jan, "m.by_month", "file_month", "2025-01", warehouse) == 2
+    assert loads.replace_partition(feb, "m.by_month", "file_month", "2025-02", warehouse) == 1
+    again = spark.createDataFrame([(9, "z")], "id int, v string")
+    loads.replace_partition(again, "m.by_month", "file_month", "2025-01", warehouse)
+    got = sorted((r.file_month, r.id) for r in read_table(spark, "m.by_month").collect())
+    assert got == [("2025-01", 9), ("2025-02", 3)]
+
+
+def test_footer_check_of_a_missing_table(spark, sf_dir):
+    from tidewater.plans.footers import verify_table
+
+    got = verify_table(spark, "nowhere.trips", lake.footers(spark, sf_dir), lake.trips(spark, sf_dir)).collect()
+    assert got and all((r.table_exists, r.schema_match, r.table_rows) == (False, False, None) for r in got)
