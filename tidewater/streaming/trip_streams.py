@@ -408,8 +408,12 @@ def land_requests_stream(
             F.lit(None).cast("string").alias("error"),
         )
         pending = tagged.filter(F.col("_present").isNull()).select("url", "key")
-        copied = copy_requests(pending, raw_root, started, spark.sparkContext.defaultParallelism)
-        skipped.unionByName(copied).write.mode("overwrite").parquet(target)
+        if pending.isEmpty():
+            statuses = skipped
+        else:
+            copied = copy_requests(pending, raw_root, started, spark.sparkContext.defaultParallelism)
+            statuses = skipped.unionByName(copied)
+        statuses.write.mode("append").parquet(target)
 
     query = (
         accepted.writeStream.foreachBatch(land)
