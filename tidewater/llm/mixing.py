@@ -101,8 +101,8 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """``(documents, pieces)`` of the mix.
 
-    ``documents`` has ``row, id, size, source, no_source, source_size, target`` for each
-    document. ``pieces`` is the mix itself: in the order of ``slot`` and ``at``, the words
+    ``documents`` has ``row, id, who, size, source, no_source, source_size, target`` for each
+    document; ``who`` is a hash of its id and text. ``pieces`` is the mix itself: in the order of ``slot`` and ``at``, the words
     ``start`` to ``start + length`` of document ``row``. Null texts and texts without words
     have size 0 and no pieces. Repeated rows are documents of their own.
     """
@@ -112,7 +112,7 @@ def mix(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(id_col, text_col).alias("shuffled"),
+            F.xxhash64(id_col, text_col).alias("who"),
             source,
             no_source,
         ),
@@ -122,7 +122,7 @@ def mix(
     targets = saved(source_targets(sizes), "targets")
     documents = sizes.join(targets, key)
     line = running_total(
-        sizes.filter("size > 0").withColumn("_range", range_of(F.col("shuffled"))), key, "_range", ["shuffled", "row"], "size", "begin"
+        sizes.filter("size > 0").withColumn("_range", range_of(F.col("who"))), key, "_range", ["who", "row"], "size", "begin"
     )
     end = F.col("begin") + F.col("size")
     blocks = line.select(
@@ -140,10 +140,25 @@ def mix(
     return documents, pieces
 
 
+def _with_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
+    taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+    return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+
+
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents of the mix, with their columns unchanged and repeated as often as it takes them.
+
+    Where the last block of a source cuts a document, the larger part decides. Documents
+    without words aren't in the mix.
+    """
+    documents = _with_taken(*mix(docs, id_col, text_col, source_col)).filter("size > 0")
+    times = documents.groupBy("who").agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("who"), F.struct("*").alias("doc")).join(times.filter("times > 0"), "who")
+    repeated = rows.dropDuplicates(["who"]).select("doc", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.select("doc.*")
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes of it."""
-    documents, pieces = mix(table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-    return documents.join(taken, "row", "left").select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
-    )
+    documents = _with_taken(*mix(table(spark, data_dir, "documents")))
+    return documents.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
