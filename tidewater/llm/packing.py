@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Pieces are packed together up to this many tokens (64 MB of ids), which bounds a task's
 # memory. Each window may leave one sequence part empty, of 4096 that it fills.
 WINDOW_TOKENS = 1 << 24
-# Words whose ids a task remembers; those that come later are encoded for each batch of texts.
+# Words whose ids a Python worker remembers; those that come later are encoded for each batch of texts.
 REMEMBERED_WORDS = 800_000
 WORDS_AT_ONCE = 200
 TEXTS_AT_ONCE = 256
@@ -125,6 +126,12 @@ class WordIds(dict):
         self.new = []
 
 
+@lru_cache(1)
+def _word_ids(vocabulary: str) -> WordIds:
+    """Kept by a Python worker from task to task."""
+    return WordIds(vocabulary)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], word_ids: WordIds, length: int) -> Iterator[tuple]:
     end, width = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little"), length * ID_BYTES
     for batch in batches:
@@ -152,7 +159,7 @@ def _windows(pieces: Iterable[tuple], tokens: int) -> Iterator[list[tuple]]:
 def _packer(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        for window in _windows(_pieces(batches, WordIds(vocabulary), length), WINDOW_TOKENS):
+        for window in _windows(_pieces(batches, _word_ids(vocabulary), length), WINDOW_TOKENS):
             lengths = [len(ids) // ID_BYTES for *_, ids in window]
             placed = best_fit(lengths, length)
             for at in range(0, len(window), 1024):
