@@ -23,7 +23,7 @@ from tidewater.llm.frames import saved, table
 CLASSES = 64
 ENDING_BYTES = 2
 FEATURES = 1 << 12
-UPDATES = 12
+UPDATES = 8
 STRONGEST_UPDATE = 2.0
 # Partitions of the contexts; each sends the driver one gradient of fixed size.
 PARTS = 4
@@ -108,18 +108,21 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": None, "class": None, "n": None, "context": seen, "following": list(table_of[seen])})
 
 
-def _gradient(weights: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _summed(following: DataFrame, weights: np.ndarray | None) -> np.ndarray:
+    """How often each class follows each feature: as seen, or as expected by ``weights``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, expected = (np.zeros((FEATURES, CLASSES)) for _ in range(2))
+        total = np.zeros((FEATURES, CLASSES))
         for batch in batches:
-            context, following = batch["context"].to_numpy(), np.stack(batch["following"]).astype(float)
-            chances = class_chances(weights, context) * following.sum(1, keepdims=True)
+            context, counts = batch["context"].to_numpy(), np.stack(batch["following"]).astype(float)
+            if weights is not None:
+                counts = class_chances(weights, context) * counts.sum(1, keepdims=True)
             for feature in feature_rows(context).T:
-                np.add.at(seen, feature, following)
-                np.add.at(expected, feature, chances)
-        yield pd.DataFrame({"seen": [seen.tobytes()], "expected": [expected.tobytes()]})
+                np.add.at(total, feature, counts)
+        yield pd.DataFrame({"total": [total.astype("float32").tobytes()]})
 
-    return run
+    parts = following.mapInPandas(run, "total binary").toLocalIterator()
+    return sum(np.frombuffer(part["total"], "float32").reshape(FEATURES, CLASSES) for part in parts)
 
 
 def train(following: DataFrame) -> np.ndarray:
@@ -129,13 +132,10 @@ def train(following: DataFrame) -> np.ndarray:
     up the partitions' gradients and scales them by what the model expected.
     """
     spread = saved(following.repartition(PARTS, "context"), "contexts")
-    weights = np.zeros((FEATURES, CLASSES))
+    weights = np.zeros((FEATURES, CLASSES), "float32")
+    seen = _summed(spread, None)
     for _ in range(UPDATES):
-        sums = [np.zeros_like(weights), np.zeros_like(weights)]
-        for row in spread.mapInPandas(_gradient(weights), "seen binary, expected binary").collect():
-            for total, part in zip(sums, row, strict=True):
-                total += np.frombuffer(part).reshape(total.shape)
-        seen, expected = sums
+        expected = _summed(spread, weights)
         weights += np.clip((seen - expected) / (expected + DAMPING), -0.9, STRONGEST_UPDATE) / 3
     return weights
 
