@@ -66,3 +66,18 @@ def test_distance_bins_cover_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "trip_distance double")
     got = [r.b for r in df.select(tf.distance_bin().alias("b")).collect()]
     assert got == ["invalid", "invalid", "invalid", "0", "(0,1]", "(0,1]", "(1,2]", "(30,100]", ">100"]
+
+
+def test_borough_names_lose_all_outer_white_space(spark):
+    from tidewater.functions.trips import collapse_spaces, normalized_borough
+
+    rows = spark.createDataFrame([("\t Staten  Island\n",)], "name string")
+    found = rows.select(normalized_borough("name").alias("borough"), collapse_spaces("name").alias("name")).first()
+    assert tuple(found) == ("staten  island", "Staten Island")
+
+
+def test_a_commit_that_names_itself_as_parent_is_a_head(spark):
+    from tidewater.plans.catalog import heads
+
+    log = spark.createDataFrame([("a", "a", "main"), ("b", None, "main"), ("c", "b", "main")], "commit_id string, parent_id string, ref_name string")
+    assert {r.commit_id for r in heads(log).collect()} == {"a", "c"}

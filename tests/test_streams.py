@@ -50,3 +50,23 @@ def test_hourly_counts_survive_restarts_and_compaction(spark, small_dir, tmp_pat
     final = run()
     assert {(r.window_start, r.PULocationID): r.trips for r in final.collect()} == _hourly(trips)
     assert "PartitionFilters: [isnotnull(batch_id" in plan_of(final)
+
+
+def test_stream_reads_files_of_any_age(spark, tmp_path):
+    import os
+    import time
+
+    from tidewater.streaming.trip_streams import trip_stream
+
+    folder, schema = tmp_path / "trips", spark.range(1).schema
+    for first, age_days in ((0, 0), (10, 30)):
+        spark.range(first, first + 10, numPartitions=1).write.mode("append").parquet(str(folder))
+        for file in folder.glob("*.parquet"):
+            os.utime(file, (time.time() - 86400 * age_days,) * 2)
+        query = (
+            trip_stream(spark, str(folder), schema).writeStream.format("parquet")
+            .option("checkpointLocation", str(tmp_path / "checkpoint"))
+            .trigger(availableNow=True).start(str(tmp_path / "read"))
+        )
+        query.awaitTermination()
+    assert spark.read.schema(schema).parquet(str(tmp_path / "read")).distinct().count() == 20

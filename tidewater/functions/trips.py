@@ -107,16 +107,19 @@ def hour_floor(ts: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", floored, epoch)
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def normalized_borough(col: str | Column) -> Column:
     """Borough for grouping: trimmed and lower-cased, so padding and case don't split groups."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def collapse_spaces(col: str | Column) -> Column:
     """Trim outer white space and collapse inner runs of spaces to one."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.trim(c), " {2,}", " ")
+    return F.regexp_replace(F.trim(c, F.lit(WHITE_SPACE)), " {2,}", " ")
 
 
 def is_unknown_zone(col: str | Column) -> Column:

@@ -114,9 +114,9 @@ def promote_table(
     ensure_namespace(spark, _namespace(table))
     schema = ins.schema_rows(source).collect()
     log.info("schema of %s: %s", uri, ", ".join(f"{r.column_name} {r.data_type}" for r in schema))
-    for row in ins.preview(source, 5).collect():
+    for row in source.limit(5).collect():
         log.info("preview: %s", row)
-    sample = ins.collect_sample(source, 10)
+    sample = ins.collect_sample(source.limit(10), 10)
     if on_sample is not None:
         on_sample(sample)
     replace_table(source, table, warehouse)
@@ -436,11 +436,13 @@ def conform_files(
 def load_drifted_files(
     spark: SparkSession, root: str, keys: DataFrame, table: str, warehouse: str
 ) -> DataFrame:
-    """Publish drifting monthly files as one table with the canonical trip schema."""
+    """Publish drifting monthly files as one table with the canonical trip schema.
+
+    Every deviation of a file from that schema is published too, as ``<table>_deviations``.
+    """
     rows, report = conform_files(spark, root, keys, canonical_trip_schema())
-    for r in report.limit(50).collect():
-        log.info("deviation in %s: %s %s (%s)", r.key, r.column_name, r.kind, r.detail)
     ensure_namespace(spark, _namespace(table))
+    replace_table(report, f"{table}_deviations", warehouse)
     replace_table(rows, table, warehouse)
     return read_table(spark, table)
 

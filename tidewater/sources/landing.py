@@ -136,7 +136,7 @@ def copy_requests(
                     if attempt < retries and retryable(e):
                         time.sleep(backoff_s * (2 ** attempt))
                         continue
-                    return (key, "failed", None, f"{type(e).__name__}: {e}"[:2000])
+                    return (key, "failed", None, f"{type(e).__name__}: {e}")
 
         # Copies wait on the network and storage, so a few run at once per task.
         with ThreadPoolExecutor(max_workers=max(1, copies_per_task)) as pool:

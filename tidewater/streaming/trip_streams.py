@@ -59,6 +59,11 @@ def run_until_idle(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# By default a stream skips files much older than the newest one it has seen. Files are
+# loaded here whatever their age.
+ANY_AGE = "36500d"
+
+
 def trip_stream(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 2
 ) -> DataFrame:
@@ -66,6 +71,7 @@ def trip_stream(
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
@@ -353,6 +359,7 @@ def manifest_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     schema = "url string, key string, requested_at timestamp_ntz, requested_by string"
     return (
         spark.readStream.schema(schema)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
