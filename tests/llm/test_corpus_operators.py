@@ -105,6 +105,31 @@ def test_near_copies_match_full_comparison(docs, texts):
     assert sum(c != i for i, c in enumerate(component)) > 15
 
 
+def test_variants_around_the_threshold_match_full_comparison(spark):
+    """Most pairs of these made-up variants lie just below or above the least similarity."""
+    rng = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(120)])
+    made = []
+    for i in range(240):
+        changed = rng.random(120) < rng.choice([0.01, 0.03, 0.05])
+        made.append((i, " ".join(np.where(changed, [f"x{i}-{k}" for k in range(120)], words))))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for _, t in made]
+    smallest = list(range(len(made)))
+    for _ in made:
+        before = list(smallest)
+        for a in range(len(made)):
+            for b in range(a):
+                shared = len(sets[a] & sets[b]) if smallest[a] != smallest[b] else 0
+                if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        if smallest == before:
+            break
+    found = near_dedup.find_near_copies(spark.createDataFrame(made, "doc_id long, text string"))
+    components = {r.id: r.component_id for r in found.collect()}
+    assert 1 < len(set(smallest)) < len(made)
+    assert components == dict(enumerate(smallest))
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(2)
     lengths = [rng.randint(1, 100) for _ in range(400)]

@@ -17,7 +17,7 @@ TILE_ROWS = 2000
 Columns = dict[str, np.ndarray]
 
 
-def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[Columns]:
+def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[Columns]:
     """Runs of rows with equal keys, also where they span batches."""
     held: Columns = {}
     for batch in batches:
@@ -59,7 +59,7 @@ def compare_within(
     both = dealt(left, "_left", "_right").unionByName(dealt(right, "_right", "_left"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _groups(batches, keys):
+        for rows in runs(batches, keys):
             is_left = rows["_is_left"].astype(bool)
             found = compare({c: v[is_left] for c, v in rows.items()}, {c: v[~is_left] for c, v in rows.items()})
             if found is not None and len(found):

@@ -9,7 +9,7 @@ may be similar enough are compared by their full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.frames import saved, table
-from tidewater.llm.links import Columns, compare_within, components
+from tidewater.llm.links import Columns, compare_within, components, runs
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -27,6 +27,8 @@ BASE, RATE = 1.02, 20.0
 # An estimate from 128 registers has a standard error below 0.04 at a similarity of 0.75.
 LEAST_ESTIMATE = 0.6
 GRID = np.arange(0.0, 1.0001, 0.02)
+# Full sets are compared in blocks that hold about this many shingles on either side.
+BLOCK_SHINGLES = 1_000_000
 
 REMEMBERED_WORDS = 500_000
 FACTORS = np.random.default_rng(3).integers(0, 1 << 31, (2, REGISTERS), "uint32") * np.uint32(2) + np.uint32(1)
@@ -117,28 +119,80 @@ def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _across(left: Columns, right: Columns) -> pd.DataFrame | None:
-    """Likely pairs of different components."""
+    """Likely pairs of different components, as blocks of nodes with the peers to compare each with.
+
+    A pair that shares several bands is listed in the first of them only.
+    """
+    from xxhash import xxh3_64_intdigest
+
     registers = _registers(left["sketch"]), _registers(right["sketch"])
     found = []
     for at in range(0, len(registers[0]), 64):
         part = slice(at, at + 64)
         same = (registers[0][part, None] == registers[1]).mean(2)
         same[left["component"][part, None] == right["component"]] = 0
+        same[left["apart"][part, None].astype(bool) & (left["node"][part, None] > right["node"])] = 0
         rows, columns = np.nonzero(same >= LEAST_ESTIMATE * 0.8)
         rows += at
+        if len(rows):
+            shared = registers[0][rows].view("int64") == registers[1][columns].view("int64")
+            first = shared.argmax(1) == left["pos"][0]
+            rows, columns = rows[first], columns[first]
         if len(rows):
             sizes = left["n_shingles"][rows].astype(float), right["n_shingles"][columns].astype(float)
             likely = estimate(registers[0][rows], registers[1][columns], *sizes) >= LEAST_ESTIMATE
-            ends = left["node"][rows[likely]], right["node"][columns[likely]]
-            found.append(pd.DataFrame({"a": np.maximum(*ends), "b": np.minimum(*ends)}))
-    return pd.concat(found).drop_duplicates() if found else None
+            found.append((rows[likely], columns[likely]))
+    if not found:
+        return None
+    rows, columns = map(np.concatenate, zip(*found, strict=True))
+    of_left, of_right = (np.cumsum(side["n_shingles"]) // BLOCK_SHINGLES for side in (left, right))
+    pairs = pd.DataFrame({"x": of_left[rows], "y": of_right[columns], "node": left["node"][rows], "peers": right["node"][columns]})
+    blocks = []
+    for (x, y), block in pairs.groupby(["x", "y"]):
+        tile = [left[k][0] for k in ("band", "_left_part", "_right_part")]
+        name = np.uint64(xxh3_64_intdigest(np.array([*tile, x, y], "int64").tobytes())).astype("int64")
+        listed = block.groupby("node")["peers"].agg(list).reset_index()
+        others = pd.DataFrame({"node": np.setdiff1d(block["peers"], block["node"]), "peers": None})
+        blocks.append(pd.concat([listed, others.astype({"peers": object})]).assign(block=name))
+    return pd.concat(blocks)[["block", "node", "peers"]] if blocks else None
+
+
+def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links within each block of nodes with their full sets."""
+    for block in runs(batches, ["block"]):
+        sets = {node: np.asarray(found).view("uint64") for node, found in zip(block["node"], block["found"], strict=True)}
+        for node, peers in zip(block["node"], block["peers"], strict=True):
+            if peers is None:
+                continue
+            own, others = sets[node], [sets[peer] for peer in peers]
+            sizes = np.array([len(other) for other in others])
+            joined = np.concatenate(others)
+            at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+            shared = np.add.reduceat((own[at] == joined).astype("int64"), np.cumsum(sizes) - sizes)
+            linked = 100 * shared >= LEAST_PERCENT * (len(own) + sizes - shared)
+            if linked.any():
+                yield pd.DataFrame({"a": node, "b": np.asarray(peers)[linked]})
+
+
+def _full_sets(ends: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, found``: the shingles of the distinct nodes in ``ends``."""
+    wanted = nodes.select("node", "who").join(ends, "node")
+    return saved(texts.join(wanted, "who").select("node", "text").mapInPandas(_whole_sets, "node long, found array<long>"), "sets")
+
+
+def _confirm_blocks(blocks: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` listed in ``blocks`` whose full shingle sets are similar enough.
+
+    Each set travels once to a block, however many peers it has there.
+    """
+    sets = _full_sets(blocks.select("node").distinct(), nodes, texts)
+    members = blocks.join(sets, "node").repartition("block").sortWithinPartitions("block")
+    return saved(members.mapInPandas(_similar, "a long, b long"), "confirmed")
 
 
 def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    wanted = nodes.select("node", "who").join(ends, "node")
-    sets = saved(texts.join(wanted, "who").select("node", "text").mapInPandas(_whole_sets, "node long, found array<long>"), "sets")
+    sets = _full_sets(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), nodes, texts)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("found").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("found").alias("of_b")), "b"
     )
@@ -157,7 +211,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     groups of copies in time linear in their size. Then the documents of each bucket that
     are still apart from it are compared with all its others.
     """
-    bands = nodes.select("node", F.posexplode("sketch")).select("node", F.xxhash64("pos", "col").alias("band"))
+    bands = nodes.select("node", F.posexplode("sketch")).select("node", "pos", F.xxhash64("pos", "col").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = saved(bands.join(buckets.select("band", "hub"), "band"), "buckets")
     tried = shared.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
@@ -170,15 +224,13 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     reached = saved(components(first), "components")
     of_node = nodes.select("node").join(reached, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     of_hub = of_node.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    members = shared.join(of_node, "node").join(of_hub, "hub")
-    apart = members.filter("component != hub_component")
-    members = saved(members.join(apart.select("band").distinct(), "band", "left_semi"), "members")
-    described = members.join(nodes.select("node", "n_shingles", "sketch"), "node")
-    columns = ["band", "node", "component", "n_shingles", "sketch"]
-    late = compare_within(
-        described.select(columns), described.filter("component != hub_component").select(columns), "band", "node", _across, "a long, b long"
+    members = shared.join(of_node, "node").join(of_hub, "hub").withColumn("apart", F.col("component") != F.col("hub_component"))
+    members = saved(members.join(members.filter("apart").select("band").distinct(), "band", "left_semi"), "members")
+    described = members.join(nodes.select("node", "n_shingles", "sketch"), "node").select(
+        "band", "pos", "node", "component", "apart", "n_shingles", "sketch"
     )
-    return first.union(_confirm(saved(late.distinct(), "likely"), nodes, texts))
+    late = compare_within(described, described.filter("apart"), "band", "node", _across, "block long, node long, peers array<long>")
+    return first.union(_confirm_blocks(saved(late, "likely"), nodes, texts))
 
 
 def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
