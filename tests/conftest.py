@@ -18,6 +18,7 @@ TABLES = [
     "landing_manifest",
     "file_footers",
     "catalog_commits",
+    "snapshot_sources",
 ]
 
 

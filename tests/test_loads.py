@@ -116,6 +116,17 @@ def test_replacing_a_month_keeps_the_others(spark, warehouse):
     assert got == [("2025-01", 9), ("2025-02", 3)]
 
 
+def test_month_with_other_columns_is_refused(spark, warehouse):
+    spark.sql("DROP TABLE IF EXISTS m.strict")
+    jan = spark.createDataFrame([(1, "a")], "id int, v string")
+    loads.replace_partition(jan, "m.strict", "file_month", "2025-01", warehouse)
+    others = ["id AS ID, v", "id", "id, v, 1 AS extra", "CAST(id AS bigint) AS id, v", "v, id"]
+    for columns in others:
+        with pytest.raises(ValueError, match="refusing"):
+            loads.replace_partition(jan.selectExpr(*columns.split(", ")), "m.strict", "file_month", "2025-01", warehouse)
+    assert [tuple(r) for r in read_table(spark, "m.strict").collect()] == [(1, "a", "2025-01")]
+
+
 def test_footer_check_of_a_missing_table(spark, sf_dir):
     from tidewater.plans.footers import verify_table
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.test_plans import plan_of
 from tidewater.functions import trips as tf
 from tidewater.plans.loads import canonical_trip_schema
 from tidewater.sources import lake
@@ -20,7 +19,7 @@ def _hourly(df):
     }
 
 
-def test_hourly_counts_survive_restarts_and_compaction(spark, small_dir, tmp_path):
+def test_hourly_counts_survive_restarts(spark, small_dir, tmp_path):
     trips = lake.trips(spark, small_dir)
     keys = sorted(r.source_key for r in trips.select("source_key").distinct().collect())
     raw, changes, ckpt = str(tmp_path / "raw"), str(tmp_path / "changes"), str(tmp_path / "ckpt")
@@ -43,13 +42,9 @@ def test_hourly_counts_survive_restarts_and_compaction(spark, small_dir, tmp_pat
     expected = _hourly(trips.filter(F.col("source_key").isin(waves[0] + waves[1])))
     assert {(r.window_start, r.PULocationID): r.trips for r in got.collect()} == expected
 
-    compacted = ts.compact_change_log(spark, "s.hourly", changes, str(tmp_path / "wh"))
-    assert {(r.window_start, r.PULocationID): r.trips for r in compacted.collect()} == expected
-
     land(waves[2], 2)
     final = run()
     assert {(r.window_start, r.PULocationID): r.trips for r in final.collect()} == _hourly(trips)
-    assert "PartitionFilters: [isnotnull(batch_id" in plan_of(final)
 
 
 def test_stream_reads_files_of_any_age(spark, tmp_path):

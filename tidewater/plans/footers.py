@@ -79,14 +79,12 @@ FROM (SELECT bucket, key, {_FIELDS_SQL} AS fs FROM file_footers) GROUP BY 1
 def month_to_month_drift(footers: DataFrame) -> DataFrame:
     """Columns added, removed or retyped against the previous month's file of the series."""
     trips = footers.filter(ff.is_trip_key("key")).select(
-        "bucket",
         "key",
         ff.trip_key_month("key").alias("month"),
         ff.trip_key_series("key").alias("series"),
         ff.footer_fields().alias("fields"),
     )
     prev = trips.select(
-        "bucket",
         "series",
         tf.month_of(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1)).alias("month"),
         F.col("key").alias("prev_key"),
@@ -110,7 +108,7 @@ def month_to_month_drift(footers: DataFrame) -> DataFrame:
         ),
     )
     return (
-        trips.join(prev, ["bucket", "series", "month"])
+        trips.join(prev, ["series", "month"])
         .select(
             "key",
             "prev_key",
@@ -128,7 +126,7 @@ def schema_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCHEMA_DRIFT_BY_MONTH_SQL = f"""
 WITH f AS (
-  SELECT bucket, key,
+  SELECT key,
          regexp_extract(key, '{ff.TRIP_KEY_PATTERN}', 1) AS month,
          regexp_extract(key, '{ff.TRIP_KEY_PATTERN}', 2) AS series,
          {_FIELDS_SQL} AS fs
@@ -136,7 +134,7 @@ WITH f AS (
 ), p AS (
   SELECT c.key, q.key AS prev_key, [x.name FOR x IN c.fs] AS cn, [x.name FOR x IN q.fs] AS pn,
          c.fs AS cf, q.fs AS pf
-  FROM f c JOIN f q ON q.bucket = c.bucket AND q.series = c.series
+  FROM f c JOIN f q ON q.series = c.series
    AND q.month = strftime(CAST(c.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 ), d AS (
   SELECT key, prev_key,

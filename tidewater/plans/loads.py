@@ -236,7 +236,8 @@ def load_files(
 
     Re-running after a stop copies only what is missing and ends with the
     same table as an uninterrupted run. Refuses an empty manifest, any
-    invalid request, any failed copy and mixed schemas before writing.
+    invalid request, any failed copy and mixed schemas before writing, and
+    raises when the table then differs from the files in schema or row count.
     """
     if manifest.isEmpty():
         raise ValueError("empty manifest: nothing to load")
@@ -251,10 +252,16 @@ def load_files(
     paths = [zone_path(raw_root, r.key) for r in keys.orderBy("key").collect()]
     totals = footers.agg(F.count(F.lit(1)).alias("n"), F.sum("num_rows").alias("rows")).first()
     ensure_namespace(spark, _namespace(table))
-    replace_table(spark.read.parquet(*paths), table, warehouse)
-    table_rows = read_table(spark, table).count()
+    source = spark.read.parquet(*paths)
+    replace_table(source, table, warehouse)
+    check = verify_against(spark, table, source).first()
     footers.unpersist()
-    source_rows = int(totals.rows or 0)
+    source_rows, table_rows = int(totals.rows or 0), check.table_rows
+    if not check.schema_match or table_rows != source_rows:
+        raise RuntimeError(
+            f"verification of {table} failed: {table_rows} rows of {source_rows} in the files, "
+            f"same schema: {check.schema_match}"
+        )
     summary = _one_row(
         spark,
         "table_name string, n_files bigint, source_rows bigint, table_rows bigint, counts_match boolean",
@@ -284,7 +291,8 @@ def replace_partition(
     partition at it (``ADD PARTITION`` or ``SET LOCATION``), so readers see
     either the old or the new month and every other month stays readable
     throughout. Creates the partitioned table on first use. Returns the
-    rows written.
+    rows written. Raises, changing nothing, when the columns' names, order
+    or types differ from the table's.
     """
     spark = df.sparkSession
     qname = quoted_name(table)
@@ -295,6 +303,10 @@ def replace_partition(
             f"CREATE TABLE {qname} ({_ddl_columns(df.schema)}, {quote_ident(column)} string) "
             f"USING parquet PARTITIONED BY ({quote_ident(column)}) LOCATION {_sql_string(base)}"
         )
+    expected = read_table(spark, table).drop(column).dtypes
+    if df.dtypes != expected:
+        differing = sorted(set(df.dtypes) ^ set(expected)) or "their order"
+        raise ValueError(f"columns of {column}={value} differ from {table}, refusing the load: {differing}")
     folder = version_folder(warehouse, *split_name(table), f"{column}={value}")
     obs = Observation(f"partition_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)

@@ -14,6 +14,7 @@ OBJECTS = "raw_objects"
 MANIFEST = "landing_manifest"
 FOOTERS = "file_footers"
 COMMITS = "catalog_commits"
+SNAPSHOT_SOURCES = "snapshot_sources"
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -46,3 +47,7 @@ def footers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, COMMITS)
+
+
+def snapshot_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, SNAPSHOT_SOURCES)

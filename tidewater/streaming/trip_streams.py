@@ -20,7 +20,6 @@ restart from the checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,79 +226,17 @@ def hourly_zone_counts_stream(
     return publish_change_log(spark, table, changes_folder)
 
 
-_POINTER = "_base.json"
-_COUNT_KEYS = "window_start, window_end, PULocationID"
-
-
-def _read_pointer(changes_folder: str) -> dict | None:
-    import json
-
-    from pyarrow import fs as pafs
-
-    from tidewater.sources.files import _pyarrow_fs
-
-    filesystem, path = _pyarrow_fs(changes_folder)
-    target = f"{path.rstrip('/')}/{_POINTER}"
-    if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
-        return None
-    with filesystem.open_input_stream(target) as fh:
-        return json.loads(fh.read().decode("utf-8"))
-
-
 def publish_change_log(spark: SparkSession, table: str, changes_folder: str) -> DataFrame:
-    """Point ``table`` at the latest total per (hour, zone) in a change log.
-
-    When the log has been compacted, the view reads the compacted base plus
-    only the change folders written after it (pruned by ``batch_id``).
-    """
+    """Point ``table`` at the latest total per (hour, zone) in a change log."""
     ensure_namespace(spark, ".".join(split_name(table)[:-1]))
-    changes = f"SELECT {_COUNT_KEYS}, trips, batch_id FROM parquet.{quote_path(changes_folder)}"
-    pointer = _read_pointer(changes_folder)
-    if pointer is not None:
-        base = f"SELECT {_COUNT_KEYS}, trips, batch_id FROM parquet.{quote_path(pointer['path'])}"
-        source = f"{base} UNION ALL {changes} WHERE batch_id > {int(pointer['through'])}"
-    else:
-        source = changes
+    keys = "window_start, window_end, PULocationID"
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quoted_name(table)} AS "
-        f"SELECT {_COUNT_KEYS}, max_by(trips, batch_id) AS trips FROM ({source}) "
-        f"GROUP BY {_COUNT_KEYS}"
+        f"CREATE OR REPLACE VIEW {quoted_name(table)} AS SELECT {keys}, max_by(trips, batch_id) AS trips "
+        f"FROM parquet.{quote_path(changes_folder)} GROUP BY {keys}"
     )
     return read_table(spark, table)
 
 
-def compact_change_log(
-    spark: SparkSession, table: str, changes_folder: str, warehouse: str
-) -> DataFrame:
-    """Fold the change log into a new base, so later reads skip the old changes.
-
-    The current totals are written to a fresh version folder, tagged with
-    the last batch they include; a small hidden pointer file in the log
-    names it (written to a temporary name, then moved into place). Nothing
-    is deleted: superseded change folders are simply no longer read.
-    """
-    import json
-
-    from pyarrow import fs as pafs
-
-    from tidewater.sources.files import _pyarrow_fs
-    from tidewater.sources.tables import version_folder
-
-    through = spark.read.parquet(changes_folder).agg(F.max("batch_id")).first()[0]
-    if through is None:
-        return read_table(spark, table)
-    current = read_table(spark, table).withColumn("batch_id", F.lit(int(through)))
-    base = version_folder(warehouse, *split_name(table), "base")
-    current.write.mode("errorifexists").parquet(base)
-    filesystem, path = _pyarrow_fs(changes_folder)
-    tmp = f"{path.rstrip('/')}/_base-{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(tmp) as fh:
-        fh.write(json.dumps({"path": base, "through": int(through)}).encode("utf-8"))
-    filesystem.move(tmp, f"{path.rstrip('/')}/{_POINTER}")
-    assert filesystem.get_file_info(tmp).type == pafs.FileType.NotFound
-    return publish_change_log(spark, table, changes_folder)
-
-
 def _as_instant(col: str) -> Column:
     """A wall-clock timestamp_ntz as the UTC instant it names (zone independent)."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", tf.wall_clock(_EPOCH), F.col(col)))
