@@ -23,6 +23,12 @@ def test_fare_model_generalizes_and_flags_absurd_fares(spark, sf_dir):
     ).first()
     assert stats.mae < 0.1 * stats.mean_fare
     assert stats.flag_rate < 0.05
+    # No rate code with enough trips is flagged as a whole, flat airport fares included.
+    codes = scored.filter("fare_amount > 0").groupBy("RatecodeID").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("is_outlier").cast("double")).alias("flagged")
+    )
+    common = {r.RatecodeID: r.flagged for r in codes.filter("n >= 50").collect()}
+    assert {1, 2} <= common.keys() and max(common.values()) < 0.15, common
     # Made-up trips: a 1-mile, 10-minute ride billed $400, and an ordinary one.
     odd = spark.createDataFrame(
         [
@@ -64,6 +70,14 @@ def test_no_ordinary_trips_flags_nothing(spark, sf_dir):
     assert out.filter("is_outlier OR expected_fare IS NOT NULL").count() == 0
 
 
+def test_forecast_knows_zones_without_recent_trips(spark):
+    key = "nyc/yellow_tripdata_2025-{:02}/part-00000.parquet"
+    made = [(dt.datetime(2025, month, 5, 8), zone, key.format(month)) for month, zone in [(1, 7), (6, 8)]]
+    trips = spark.createDataFrame(made, "tpep_pickup_datetime timestamp_ntz, PULocationID int, source_key string")
+    sums = {r[0]: r[1] for r in models.hourly_demand_forecast(trips).groupBy("PULocationID").sum("expected_pickups").collect()}
+    assert 0 < sums[7] < sums[8] < 1
+
+
 def test_forecast_needs_trips(spark, sf_dir):
     import pytest
 

@@ -5,22 +5,26 @@ Both train on every row in one or two distributed passes:
 - the fare model is a linear regression solved by the normal equations
   (``solver="normal"``), i.e. one aggregation of X'X over all rows, with
   zones entered through per-zone rates learned by a group-by (no 265-wide
-  one-hot vectors);
+  one-hot vectors); each rate code then charges a multiple of that fare or
+  a flat one, learned from medians over all its trips;
 - the forecast is a seasonal profile: mean pickups per zone and hour of
-  week over the trailing weeks, hours without trips counting as zero.
+  week over all loaded weeks, recent ones weighing more, hours without
+  trips counting as zero.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import trips as tf
 from tidewater.operators.joins import bounded_broadcast
+from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources import lake
 
 FARE_FEATURES = ["trip_distance", "duration_min", "pu_rate", "do_rate", "hour_sin", "hour_cos", "weekend"]
@@ -52,49 +56,90 @@ def _with_basic_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def _zone_rates(train: DataFrame, col: str, name: str) -> DataFrame:
-    """Fare per mile by zone: a target encoding learned with one group-by."""
+@dataclass(frozen=True)
+class FareModel:
+    """A meter learned from ordinary trips, and how each rate code charges."""
+
+    meter: LinearRegressionModel
+    pickup_rates: DataFrame
+    dropoff_rates: DataFrame
+    overall_rate: float
+    rate_codes: DataFrame
+
+    def metered(self, trips: DataFrame) -> DataFrame:
+        """``trips`` with basic features, plus ``metered``: the fare by the meter."""
+        featured = trips.join(
+            bounded_broadcast(self.pickup_rates.withColumnRenamed("_zone", "PULocationID")), "PULocationID", "left"
+        ).join(bounded_broadcast(self.dropoff_rates.withColumnRenamed("_zone", "DOLocationID")), "DOLocationID", "left")
+        overall = F.lit(self.overall_rate)
+        featured = featured.withColumns({c: F.coalesce(c, overall) for c in ("pu_rate", "do_rate")})
+        assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
+        scored = self.meter.transform(assembler.transform(featured))
+        return scored.withColumnRenamed("prediction", "metered").drop("features")
+
+
+def _zone_totals(train: DataFrame, col: str) -> DataFrame:
+    """Fares and miles by zone; computed once, since every later pass joins their ratio."""
     return train.groupBy(F.col(col).alias("_zone")).agg(
-        (F.sum("fare_amount") / F.sum("trip_distance")).alias(name)
+        F.sum("fare_amount").alias("fares"), F.sum("trip_distance").alias("miles")
+    ).checkpoint()
+
+
+def _rate_code() -> Column:
+    return F.coalesce("RatecodeID", F.lit(-1)).alias("_code")
+
+
+def _rate_codes(metered: DataFrame) -> DataFrame:
+    """``_code, flat, multiple, spread``: how each rate code charges, from the medians of its trips.
+
+    A code charges either a flat fare or a multiple of the metered one, whichever is closer
+    to its trips; ``flat`` is null in the second case. ``spread`` is the median distance
+    from it. Voids and trips without a metered fare say nothing about either.
+    """
+    fares = metered.filter("fare_amount > 0 AND metered > 0 AND NOT isnan(metered)").select(_rate_code(), "fare_amount", "metered")
+
+    def median(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5, 10_000)
+
+    fare, by_meter = F.col("fare_amount"), F.col("metered")
+    middles = fares.groupBy("_code").agg(median(fare).alias("flat"), median(fare / by_meter).alias("multiple")).checkpoint()
+    spreads = fares.join(bounded_broadcast(middles), "_code").groupBy("_code").agg(
+        F.first("flat").alias("flat"),
+        F.first("multiple").alias("multiple"),
+        median(F.abs(fare - F.col("flat"))).alias("off_flat"),
+        median(F.abs(fare - F.col("multiple") * by_meter)).alias("off_meter"),
     )
+    return spreads.select(
+        "_code",
+        F.when(F.col("off_flat") < F.col("off_meter"), F.col("flat")).alias("flat"),
+        "multiple",
+        F.least("off_flat", "off_meter").alias("spread"),
+    ).checkpoint()
 
 
-def fit_fare_model(trips: DataFrame):
-    """Fit expected fare on ordinary trips; returns (model, pickup rates, dropoff rates, residual scale)."""
+def fit_fare_model(trips: DataFrame) -> FareModel:
+    """Learn the meter from ordinary trips, then every rate code's fares from all its trips."""
+    ensure_checkpoint_dir(trips.sparkSession)
     base = _with_basic_features(trips)
     train = _trainable(base)
-    pu = bounded_broadcast(_zone_rates(train, "PULocationID", "pu_rate"))
-    do = bounded_broadcast(_zone_rates(train, "DOLocationID", "do_rate"))
-    featured = _attach_rates(train, pu, do)
-    assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="skip")
-    lr = LinearRegression(featuresCol="features", labelCol="fare_amount", solver="normal", regParam=0.0)
-    model = lr.fit(assembler.transform(featured))
-    scored = model.transform(assembler.transform(featured))
-    scale = scored.select(
-        F.percentile_approx(F.abs(F.col("fare_amount") - F.col("prediction")), 0.5, 10_000).alias("mad")
-    ).first()["mad"]
-    return model, pu, do, float(scale or 1.0)
-
-
-def _attach_rates(df: DataFrame, pu: DataFrame, do: DataFrame) -> DataFrame:
-    overall_pu = F.lit(None).cast("double")
-    joined = (
-        df.join(pu.withColumnRenamed("_zone", "PULocationID"), "PULocationID", "left")
-        .join(do.withColumnRenamed("_zone", "DOLocationID"), "DOLocationID", "left")
-    )
-    return joined.withColumns(
-        {
-            "pu_rate": F.coalesce("pu_rate", overall_pu, F.lit(0.0)),
-            "do_rate": F.coalesce("do_rate", overall_pu, F.lit(0.0)),
-        }
+    pickups, dropoffs = _zone_totals(train, "PULocationID"), _zone_totals(train, "DOLocationID")
+    overall = pickups.agg(F.sum("fares") / F.sum("miles")).first()[0]
+    rate = F.col("fares") / F.col("miles")
+    pu, do = pickups.select("_zone", rate.alias("pu_rate")), dropoffs.select("_zone", rate.alias("do_rate"))
+    featured = train.join(bounded_broadcast(pu.withColumnRenamed("_zone", "PULocationID")), "PULocationID").join(
+        bounded_broadcast(do.withColumnRenamed("_zone", "DOLocationID")), "DOLocationID"
     )
+    assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="skip")
+    meter = LinearRegression(featuresCol="features", labelCol="fare_amount", solver="normal", regParam=0.0)
+    fitted = FareModel(meter.fit(assembler.transform(featured)), pu, do, overall, None)
+    return replace(fitted, rate_codes=_rate_codes(fitted.metered(base)))
 
 
 def flag_fare_outliers(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Every trip with its expected fare, residual, score and an outlier flag.
 
     The score is the absolute residual over its tolerance: ``threshold``
-    robust standard deviations of the training residuals (1.4826 x their
+    robust standard deviations of the rate code's residuals (1.4826 x their
     median absolute value), but never less than $2 plus a quarter of the
     expected fare, so rounding in near-exact fares is not flagged. A trip is
     flagged when its score exceeds 1. Trips the model cannot describe
@@ -112,23 +157,22 @@ def flag_fare_outliers(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
     return score_fares(trips, fit_fare_model(trips), threshold)
 
 
-def score_fares(trips: DataFrame, fitted, threshold: float = 8.0) -> DataFrame:
-    """Expected fare, residual, score and flag for ``trips`` under a fitted fare model."""
-    model, pu, do, mad = fitted
+def score_fares(trips: DataFrame, fitted: FareModel, threshold: float = 8.0) -> DataFrame:
+    """Expected fare, residual, score and flag for ``trips`` under a fitted fare model.
+
+    A rate code that the model has not seen is charged by the meter.
+    """
     cols = trips.columns
-    featured = _attach_rates(_with_basic_features(trips), pu, do)
-    assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
-    scored = model.transform(assembler.transform(featured))
-    expected = F.when(
-        F.col("trip_distance").isNotNull() & F.col("duration_min").isNotNull(), F.col("prediction")
-    )
-    residual = F.col("fare_amount") - F.col("expected_fare")
+    scored = fitted.metered(_with_basic_features(trips)).withColumn("_code", _rate_code())
+    scored = scored.join(bounded_broadcast(fitted.rate_codes), "_code", "left")
+    charged = F.coalesce("flat", F.coalesce("multiple", F.lit(1.0)) * F.col("metered"))
+    expected = F.when(F.col("trip_distance").isNotNull() & F.col("duration_min").isNotNull(), charged)
     tolerance = F.greatest(
-        F.lit(threshold * 1.4826 * mad), F.lit(2.0) + F.lit(0.25) * F.abs(F.col("expected_fare"))
+        F.lit(threshold * 1.4826) * F.coalesce("spread", F.lit(0.0)), F.lit(2.0) + F.lit(0.25) * F.abs(F.col("expected_fare"))
     )
     return (
         scored.withColumn("expected_fare", expected)
-        .withColumn("fare_residual", residual)
+        .withColumn("fare_residual", F.col("fare_amount") - F.col("expected_fare"))
         .withColumn("outlier_score", F.abs(F.col("fare_residual")) / tolerance)
         .withColumn("is_outlier", F.coalesce(F.col("outlier_score") > 1, F.lit(False)))
         .select(*cols, "expected_fare", "fare_residual", "outlier_score", "is_outlier")
@@ -142,7 +186,8 @@ def fare_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Demand forecast
 
-HISTORY_WEEKS = 8
+# A week this many weeks back weighs half as much as the latest.
+HALF_LIFE_WEEKS = 4.0
 
 
 def _hour_of_week(ts) -> F.Column:
@@ -150,40 +195,39 @@ def _hour_of_week(ts) -> F.Column:
     return ((F.dayofweek(ts) + F.lit(5)) % F.lit(7)) * F.lit(24) + F.hour(ts)
 
 
-def forecast_anchor(trips: DataFrame) -> _dt.datetime:
-    """The first hour after the latest file month: the forecast week starts there."""
-    last = trips.select(F.max(tf.file_month())).first()[0]
-    if not last:
+def _month_start(month: str) -> _dt.datetime:
+    return _dt.datetime.strptime(month, "%Y-%m")
+
+
+def loaded_span(trips: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
+    """The start of the first file month and the end of the last; a forecast week starts there."""
+    months = trips.select(F.nullif(tf.file_month(), F.lit("")).alias("month")).agg(F.min("month"), F.max("month")).first()
+    if not months[0]:
         raise ValueError("no trips with a file month to forecast from")
-    year, month = int(last[:4]), int(last[5:7])
-    return _dt.datetime(year + (month == 12), month % 12 + 1, 1)
+    return _month_start(months[0]), (_month_start(months[1]) + _dt.timedelta(days=32)).replace(day=1)
 
 
-def hourly_demand_forecast(
-    trips: DataFrame, anchor: _dt.datetime | None = None, weeks: int = HISTORY_WEEKS
-) -> DataFrame:
+def hourly_demand_forecast(trips: DataFrame, anchor: _dt.datetime | None = None) -> DataFrame:
     """Expected pickups per zone for each hour of the week starting at ``anchor``.
 
-    Uses the ``weeks`` whole weeks before the anchor. A zone's forecast for
-    an hour is its mean weekly pickups times the share of all pickups that
-    fall in that hour of the week: the weekly shape is pooled over zones, so
-    sparse zones borrow it instead of echoing their own noise. Both parts
-    are group-bys; the 168-hour shape is a bounded broadcast. Zones without
-    pickups in the history forecast zero and are omitted.
+    Learns from every pickup before the anchor; a week's weight halves every
+    HALF_LIFE_WEEKS. A zone's forecast for an hour is its mean weekly pickups
+    times the share of all pickups that fall in that hour of the week: the
+    weekly shape is pooled over zones, so sparse zones borrow it instead of
+    echoing their own noise. Both parts are group-bys; the 168-hour shape is
+    a bounded broadcast. Every zone with a pickup before the anchor is included.
     """
-    anchor = anchor or forecast_anchor(trips)
-    start = anchor - _dt.timedelta(weeks=weeks)
-    history = trips.filter(
-        (F.col(tf.PICKUP) >= tf.wall_clock(start))
-        & (F.col(tf.PICKUP) < tf.wall_clock(anchor))
-    ).select("PULocationID", _hour_of_week(F.col(tf.PICKUP)).alias("how"))
-    total = history.select(F.count(F.lit(1))).scalar()
-    shape = F.broadcast(
-        history.groupBy("how").agg((F.count(F.lit(1)) / total).alias("share"))
-    )
-    weekly = history.groupBy("PULocationID").agg(
-        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("per_week")
+    first, end = loaded_span(trips)
+    anchor = anchor or end
+    weeks = max(1, -(-(anchor - first).days // 7))
+    all_weights = sum(0.5 ** (week / HALF_LIFE_WEEKS) for week in range(weeks))
+    age = F.timestamp_diff("WEEK", F.col(tf.PICKUP), tf.wall_clock(anchor))
+    history = trips.filter(F.col(tf.PICKUP) < tf.wall_clock(anchor)).select(
+        "PULocationID", _hour_of_week(F.col(tf.PICKUP)).alias("how"), F.pow(F.lit(0.5), age / HALF_LIFE_WEEKS).alias("weight")
     )
+    total = history.select(F.sum("weight")).scalar()
+    shape = F.broadcast(history.groupBy("how").agg((F.sum("weight") / total).alias("share")))
+    weekly = history.groupBy("PULocationID").agg((F.sum("weight") / F.lit(all_weights)).alias("per_week"))
     anchor_how = (anchor.weekday() * 24) + anchor.hour
     slots = weekly.select("PULocationID", "per_week", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("how"))
     offset = (F.col("how") - F.lit(anchor_how) + F.lit(168)) % F.lit(168)
@@ -194,16 +238,16 @@ def hourly_demand_forecast(
     )
 
 
-def backtest_forecast(trips: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def backtest_forecast(trips: DataFrame) -> DataFrame:
     """Forecast the last whole week before the anchor from the weeks before it.
 
     One row: mean absolute error of the profile forecast and of a flat
     baseline (each zone's mean hourly pickups), over every zone and hour of
     the held-out week, hours without trips counting as zero.
     """
-    anchor = forecast_anchor(trips)
+    _, anchor = loaded_span(trips)
     held_start = anchor - _dt.timedelta(weeks=1)
-    forecast = hourly_demand_forecast(trips, held_start, weeks)
+    forecast = hourly_demand_forecast(trips, held_start)
     actual = (
         trips.filter(
             (F.col(tf.PICKUP) >= tf.wall_clock(held_start))
