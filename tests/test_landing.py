@@ -6,6 +6,7 @@ import io
 import os
 import urllib.error
 
+from tidewater.sources.files import storage_opener
 from tidewater.sources.landing import land_files
 
 
@@ -83,3 +84,22 @@ def test_transient_errors_are_retried(spark, tmp_path):
     got = land_files(spark, manifest, str(tmp_path / "raw"), listing, opener=fake_opener).collect()
     assert [(r.key, r.status, r.size_bytes) for r in got] == [("nyc/flaky.parquet", "landed", 10)]
     assert sorted(os.listdir(tmp_path / "raw" / "nyc")) == ["flaky.parquet"]
+
+
+def test_session_storage_settings_reach_the_tasks(spark):
+    # The endpoint is made up and never contacted.
+    spark.conf.set("spark.hadoop.fs.s3a.endpoint", "http://storage.example:9000")
+    spark.conf.set("spark.hadoop.fs.s3a.endpoint.region", "test-region")
+    try:
+        open_storage = storage_opener(spark)
+    finally:
+        spark.conf.unset("spark.hadoop.fs.s3a.endpoint")
+        spark.conf.unset("spark.hadoop.fs.s3a.endpoint.region")
+
+    def region(batches):
+        for batch in batches:
+            filesystem, path = open_storage("s3a://raw/nyc")
+            yield batch.assign(region=filesystem.region, path=path)[["region", "path"]]
+
+    got = spark.range(1).mapInPandas(region, "region string, path string").first()
+    assert tuple(got) == ("test-region", "raw/nyc")

@@ -147,8 +147,8 @@ def scheduled_trip_load(
     Returns ``table_name, table_exists, schema_match, source_rows,
     table_rows, counts_match``; raises if any check is false.
     """
-    ensure_zone(raw_root)
-    ensure_zone(warehouse)
+    ensure_zone(spark, raw_root)
+    ensure_zone(spark, warehouse)
     loaded = load_trip_month(spark, url, key, raw_root, table, warehouse, listing).first()
     report = verify_load(spark, zone_path(raw_root, key), table)
     row = report.first()

@@ -12,6 +12,9 @@ them, so they travel with the task and need nothing but pyarrow there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,28 +27,55 @@ def zone_path(root: str, key: str) -> str:
     return f"{root.rstrip('/')}/{key}"
 
 
-def _pyarrow_fs(uri: str):
-    """(filesystem, path) for a URI or a bare local path."""
-    from pyarrow import fs as pafs
+def storage_opener(spark: SparkSession) -> Callable[[str], tuple[FileSystem, str]]:
+    """A function from a URI or bare path to its pyarrow filesystem and the path there.
+
+    S3 buckets are opened with the endpoint, region and keys that the session gives Spark's
+    own reader (``spark.hadoop.fs.s3a.*``). The function travels with tasks, which need
+    nothing but pyarrow to call it.
+    """
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"spark.hadoop.fs.s3a.{name}", None)
+
+    given = {
+        "endpoint_override": setting("endpoint"),
+        "region": setting("endpoint.region"),
+        "access_key": setting("access.key"),
+        "secret_key": setting("secret.key"),
+        "session_token": setting("session.token"),
+        "scheme": "http" if setting("connection.ssl.enabled") == "false" else None,
+    }
+    s3 = {name: value for name, value in given.items() if value}
+
+    def open_storage(uri):
+        from pyarrow import fs as pafs
+
+        scheme, _, path = uri.rpartition("://")
+        if scheme in ("s3", "s3a", "s3n"):
+            return (pafs.S3FileSystem(**s3), path) if s3 else pafs.FileSystem.from_uri(f"s3://{path}")
+        if scheme:
+            return pafs.FileSystem.from_uri(uri)
+        return pafs.LocalFileSystem(), uri.removeprefix("file:")
 
-    if "://" not in uri and not uri.startswith("file:"):
-        return pafs.LocalFileSystem(), uri
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        return pafs.LocalFileSystem(), uri[len("file:"):]
-    if uri.startswith("s3a://") or uri.startswith("s3n://"):
-        uri = "s3://" + uri.split("://", 1)[1]
-    return pafs.FileSystem.from_uri(uri)
+    return open_storage
 
 
-def ensure_zone(root: str) -> None:
+def ensure_zone(spark: SparkSession, root: str) -> None:
     """Create a zone's root folder if missing (object stores need nothing)."""
-    filesystem, path = _pyarrow_fs(root)
+    filesystem, path = storage_opener(spark)(root)
     filesystem.create_dir(path, recursive=True)
 
 
-def _root_path(root: str) -> str:
-    _, path = _pyarrow_fs(root)
-    return path.rstrip("/")
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job finished writing ``folder``."""
+    filesystem, path = storage_opener(spark)(zone_path(folder, "_SUCCESS"))
+    return filesystem.get_file_info(path).is_file
+
+
+def root_path(root: str) -> str:
+    """The part of a root URI after its scheme."""
+    return root.rpartition("://")[2].removeprefix("file:").rstrip("/")
 
 
 def list_zone(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
@@ -68,7 +98,7 @@ def list_zone(spark: SparkSession, root: str, zone: str | None = None) -> DataFr
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
         raise
-    prefix = _root_path(root) + "/"
+    prefix = root_path(root) + "/"
     start = F.instr(F.col("path"), F.lit(prefix)) + F.lit(len(prefix))
     return raw.select(
         F.lit(zone or prefix.rstrip("/").rsplit("/", 1)[-1]).alias("bucket"),
@@ -110,6 +140,7 @@ def read_footers(spark: SparkSession, keys: DataFrame, root: str, zone: str = "r
     (``int32``, ``int64``, ``double``, ``string``, ``timestamp[us]``).
     """
     root_uri = root.rstrip("/")
+    open_storage = storage_opener(spark)
 
     def read_batch(batches):
         import json
@@ -117,18 +148,8 @@ def read_footers(spark: SparkSession, keys: DataFrame, root: str, zone: str = "r
 
         import pandas as pd
         import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
-        def open_fs(uri):
-            if "://" not in uri and not uri.startswith("file:"):
-                return pafs.LocalFileSystem(), uri
-            if uri.startswith("file:") and not uri.startswith("file://"):
-                return pafs.LocalFileSystem(), uri[len("file:"):]
-            if uri.startswith("s3a://") or uri.startswith("s3n://"):
-                uri = "s3://" + uri.split("://", 1)[1]
-            return pafs.FileSystem.from_uri(uri)
 
-        filesystem, base = open_fs(root_uri)
+        filesystem, base = open_storage(root_uri)
 
         def footer(key):
             with filesystem.open_input_file(f"{base}/{key}") as fh:

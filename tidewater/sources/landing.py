@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.storage import RAW_ZONE, present_keys, valid_requests
 from tidewater.session import scratch_dir
-from tidewater.sources.files import list_zone
+from tidewater.sources.files import list_zone, storage_opener
 
 STATUS_SCHEMA = "key string, status string, size_bytes bigint, error string"
 CHUNK_BYTES = 8 << 20
@@ -56,6 +56,7 @@ def copy_requests(
     waits; each attempt writes a fresh temporary file.
     """
     root_uri = root.rstrip("/")
+    open_storage = storage_opener(pending.sparkSession)
 
     def copy_batch(batches):
         import os
@@ -69,15 +70,6 @@ def copy_requests(
         import pandas as pd
         from pyarrow import fs as pafs
 
-        def open_fs(uri):
-            if "://" not in uri and not uri.startswith("file:"):
-                return pafs.LocalFileSystem(), uri
-            if uri.startswith("file:") and not uri.startswith("file://"):
-                return pafs.LocalFileSystem(), uri[len("file:"):]
-            if uri.startswith("s3a://") or uri.startswith("s3n://"):
-                uri = "s3://" + uri.split("://", 1)[1]
-            return pafs.FileSystem.from_uri(uri)
-
         def open_source(url):
             scheme = urllib.parse.urlsplit(url).scheme.lower()
             if scheme in ("http", "https"):
@@ -85,10 +77,10 @@ def copy_requests(
             if scheme == "file":
                 path = urllib.parse.unquote(urllib.parse.urlsplit(url).path)
                 return open(path, "rb")
-            filesystem, path = open_fs(url)
+            filesystem, path = open_storage(url)
             return filesystem.open_input_stream(path)
 
-        dest_fs, base = open_fs(root_uri)
+        dest_fs, base = open_storage(root_uri)
 
         def retryable(error):
             if isinstance(error, urllib.error.HTTPError):

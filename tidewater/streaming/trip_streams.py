@@ -24,12 +24,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tidewater.functions import trips as tf
+from tidewater.functions.keys import key_reason
 from tidewater.plans.storage import present_keys
 from tidewater.session import scratch_dir
-from tidewater.sources.landing import copy_requests
+from tidewater.sources.files import is_written, root_path, zone_path
+from tidewater.sources.landing import STATUS_SCHEMA, copy_requests
 from tidewater.sources.tables import (
     ensure_namespace,
     quote_path,
@@ -63,17 +65,19 @@ def run_until_idle(query: StreamingQuery) -> None:
 ANY_AGE = "36500d"
 
 
+def _file_stream(spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def trip_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 2
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Trip files of ``folder`` (searched recursively) as a stream, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", ANY_AGE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Trip files of ``folder`` (searched recursively) as a stream, oldest first.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    return _file_stream(spark, schema, files_per_batch).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def key_of_file(root: str) -> Column:
@@ -81,9 +85,7 @@ def key_of_file(root: str) -> Column:
 
     ``_metadata.file_path`` is a URI, so it is percent-decoded ('+' kept).
     """
-    from tidewater.sources.files import _root_path
-
-    prefix = _root_path(root) + "/"
+    prefix = root_path(root) + "/"
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     start = F.instr(path, F.lit(prefix)) + F.lit(len(prefix))
     return path.substr(start, F.lit(1 << 30))
@@ -107,7 +109,7 @@ def append_trip_files(
     table: str,
     table_folder: str,
     checkpoint: str,
-    files_per_batch: int = 2,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append every trip file that arrives under ``raw_root`` to ``table``, once.
 
@@ -141,7 +143,7 @@ def dedupe_trip_stream(
     table: str,
     table_folder: str,
     checkpoint: str,
-    files_per_batch: int = 2,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each distinct trip once, whatever file or batch repeats it.
 
@@ -179,7 +181,7 @@ def hourly_zone_counts_stream(
     table: str,
     changes_folder: str,
     checkpoint: str,
-    files_per_batch: int = 2,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain pickups per zone and clock hour; no row is ever dropped as late.
 
@@ -191,10 +193,6 @@ def hourly_zone_counts_stream(
     to the history; a replayed batch whose rows are already committed is
     skipped.
     """
-    from pyarrow import fs as pafs
-
-    from tidewater.sources.files import _pyarrow_fs
-
     counts = (
         trip_stream(spark, raw_root, schema, files_per_batch)
         .groupBy(F.window(tf.PICKUP, "1 hour").alias("w"), F.col("PULocationID"))
@@ -206,14 +204,11 @@ def hourly_zone_counts_stream(
             "trips",
         )
     )
-    log_fs, log_path = _pyarrow_fs(changes_folder)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch_id={batch_id}"
-        done = log_fs.get_file_info(f"{log_path.rstrip('/')}/{folder}/_SUCCESS")
-        if done.type != pafs.FileType.NotFound:
-            return
-        batch.write.mode("append").parquet(f"{changes_folder.rstrip('/')}/{folder}")
+        folder = zone_path(changes_folder, f"batch_id={batch_id}")
+        if not is_written(spark, folder):
+            batch.write.mode("append").parquet(folder)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -253,20 +248,26 @@ def hourly_zone_counts_with_lateness(
     table: str,
     table_folder: str,
     checkpoint: str,
-    lateness: str = "2 hours",
-    files_per_batch: int = 2,
+    lateness: str = "32 days",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly pickups per zone, each window final once the stream has moved
     ``lateness`` past its end; rows arriving after that are dropped.
 
     Finalized windows are appended exactly once (append mode), so state
     holds only the open windows, not the whole history.
+
+    A file spans a month, so the default lateness keeps every row of files that
+    arrive in the order of their months, however many a batch takes. A pickup
+    outside its file's month is a clock error. It would move the watermark past
+    trips still to come, so such rows go to the table ``<table>_misdated`` instead.
     """
-    rows = trip_stream(spark, raw_root, schema, files_per_batch).withColumn(
-        "_event", _as_instant(tf.PICKUP)
-    )
+    rows = trip_stream(spark, raw_root, schema, files_per_batch).withColumn("source_key", key_of_file(raw_root))
+    in_month = F.coalesce(tf.month_of(tf.PICKUP) == tf.file_month("source_key"), F.lit(False))
     counts = (
-        rows.withWatermark("_event", lateness)
+        rows.filter(in_month)
+        .withColumn("_event", _as_instant(tf.PICKUP))
+        .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 hour").alias("w"), F.col("PULocationID"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(
@@ -276,98 +277,90 @@ def hourly_zone_counts_with_lateness(
             "trips",
         )
     )
-    query = (
-        counts.writeStream.format("parquet")
-        .option("path", table_folder)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_idle(query)
-    return _publish_sink(spark, table, table_folder)
+    for result, ending in ((rows.filter(~in_month), "_misdated"), (counts, "")):
+        query = (
+            result.writeStream.format("parquet")
+            .option("path", table_folder + ending)
+            .option("checkpointLocation", checkpoint + ending)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_until_idle(query)
+        published = _publish_sink(spark, table + ending, table_folder + ending)
+    return published
 
 
 # --------------------------------------------------------------------------
 # Landing requests as a stream
 
 
-def manifest_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def manifest_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     schema = "url string, key string, requested_at timestamp_ntz, requested_by string"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFileAge", ANY_AGE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return _file_stream(spark, schema, files_per_batch).parquet(folder)
 
 
 def land_requests_stream(
     spark: SparkSession,
     requests_folder: str,
-    valid: DataFrame,
     listing: DataFrame,
     raw_root: str,
     status_folder: str,
     checkpoint: str,
     zone: str = "raw",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Land files as landing requests arrive, copying each valid key at most once.
-
-    ``valid`` holds the acceptable ``(url, key)`` requests (see
-    :func:`tidewater.plans.storage.valid_requests`); arriving requests are
-    semi-joined with it, then deduplicated by key with state in the
-    checkpoint, so only the first request for a key is acted on. Keys the
-    zone already lists are ``skipped``; the rest are copied by executors.
-    Each batch writes its statuses under its batch id; a replayed batch
-    whose statuses exist is not copied again.
-    """
-    from pyarrow import fs as pafs
+    """Land files as landing requests arrive: ``key, status, size_bytes, error`` per key.
 
-    from tidewater.sources.files import _pyarrow_fs
+    The first valid request for a key, by time and then URL, decides its outcome; later
+    ones are ignored, even with another URL. Keys that ``listing`` shows in the zone are
+    ``skipped``; the rest are copied by executors and ``landed`` or ``failed``.
 
-    use_disk_backed_state(spark)
-    accepted = (
-        manifest_stream(spark, requests_folder)
-        .join(valid.select("url", "key"), ["url", "key"], "left_semi")
-        .select("url", "key")
-        .dropDuplicates(["key"])
-    )
-    present = present_keys(listing, zone).withColumn("_present", F.lit(True)).cache()
-    status_fs, status_path = _pyarrow_fs(status_folder)
+    Each batch first saves which requests it acts on and which of their keys are present,
+    and then copies. A stop in between or after the copies changes no status: the restart
+    reads what was saved, and reports files that the first attempt copied as landed.
+    """
+    decided, statuses = zone_path(status_folder, "decided"), zone_path(status_folder, "statuses")
+    columns = "url string, key string, present boolean, batch_id bigint"
+    valid = manifest_stream(spark, requests_folder, files_per_batch).filter(key_reason().isNull())
+
+    def decide(batch: DataFrame, batch_id: int, folder: str) -> None:
+        first = batch.groupBy("key").agg(F.min_by("url", F.struct("requested_at", "url")).alias("url"))
+        if batch_id > 0:
+            earlier = spark.read.schema(columns).parquet(decided).filter(F.col("batch_id") < batch_id)
+            first = first.join(earlier, "key", "left_anti")
+        present = present_keys(listing, zone).withColumn("present", F.lit(True))
+        first = first.join(present, "key", "left").select("url", "key", F.coalesce("present", F.lit(False)).alias("present"))
+        first.write.mode("append").parquet(folder)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        target = f"{status_folder.rstrip('/')}/batch_id={batch_id}"
-        done = status_fs.get_file_info(f"{status_path.rstrip('/')}/batch_id={batch_id}/_SUCCESS")
-        if done.type != pafs.FileType.NotFound:
+        plan, done = (zone_path(folder, f"batch_id={batch_id}") for folder in (decided, statuses))
+        if is_written(spark, done):
             return
-        import time
-
-        started = time.time() - 1.0
-        tagged = batch.join(present, "key", "left")
-        skipped = tagged.filter(F.col("_present")).select(
+        if not is_written(spark, plan):
+            decide(batch, batch_id, plan)
+        requests = spark.read.parquet(plan).dropDuplicates(["key"])
+        skipped = requests.filter("present").select(
             "key",
             F.lit("skipped").alias("status"),
             F.lit(None).cast("bigint").alias("size_bytes"),
             F.lit(None).cast("string").alias("error"),
         )
-        pending = tagged.filter(F.col("_present").isNull()).select("url", "key")
-        if pending.isEmpty():
-            statuses = skipped
-        else:
-            copied = copy_requests(pending, raw_root, started, spark.sparkContext.defaultParallelism)
-            statuses = skipped.unionByName(copied)
-        statuses.write.mode("append").parquet(target)
+        # None of these keys was in the zone before, so a file found there now was landed here.
+        pending = requests.filter("NOT present").select("url", "key")
+        copied = copy_requests(pending, raw_root, 0.0, spark.sparkContext.defaultParallelism)
+        skipped.unionByName(copied).write.mode("append").parquet(done)
 
     query = (
-        accepted.writeStream.foreachBatch(land)
+        valid.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_until_idle(query)
-    present.unpersist()
-    return spark.read.parquet(status_folder).select("key", "status", "size_bytes", "error")
+    # A write that stopped part way and was repeated leaves two rows for some keys.
+    latest = F.max(F.struct("status", "size_bytes", "error")).alias("latest")
+    return spark.read.schema(STATUS_SCHEMA).parquet(statuses).groupBy("key").agg(latest).select("key", "latest.*")
 
 
 def scratch_for(spark: SparkSession, label: str) -> dict[str, str]:
