@@ -26,6 +26,7 @@ CASES = [
     (fo.schema_drift_by_month, fo.SCHEMA_DRIFT_BY_MONTH_SQL),
     (fo.reconcile_counts, fo.RECONCILE_COUNTS_SQL),
     (fo.replace_count_reconcile, fo.REPLACE_COUNT_RECONCILE_SQL),
+    (fo.trip_file_deviations, fo.TRIP_FILE_DEVIATIONS_SQL),
 ]
 
 
@@ -111,3 +112,16 @@ def test_unmerged_and_heads(spark):
     assert heads == {2, 6}
     got = {(r.head_id, r.table_name, r.commit_id) for r in cat.tables_at_heads(c).collect()}
     assert got == {(2, "nyc.t", 2)}
+
+
+def test_schema_deviations(spark):
+    fields = [("A", "int64"), ("c", "string"), ("extra", "double")]
+    listed = ", ".join(f'{{"name": "{n}", "type": "{t}"}}' for n, t in fields)
+    footers = spark.createDataFrame([("f", f'{{"type": "struct", "fields": [{listed}]}}')], "key string, schema_json string")
+    found = fo.schema_deviations(footers, [("a", "int"), ("b", "timestamp_ntz"), ("c", "string")])
+    assert {tuple(r) for r in found.collect()} == {
+        ("f", "a", "renamed", "a", "A"),
+        ("f", "a", "retyped", "int32", "int64"),
+        ("f", "b", "missing", "timestamp[us]", None),
+        ("f", "extra", "extra", None, "double"),
+    }

@@ -95,7 +95,7 @@ def test_drifted_files_conform_and_refuse_lossy_columns(spark, tmp_path):
     assert rows.dtypes == [(f.name, f.dataType.simpleString()) for f in loads.canonical_trip_schema().fields]
     assert sorted(r.passenger_count for r in rows.collect() if r.passenger_count is not None) == [1, 2, 3]
     assert rows.filter("Airport_fee IS NULL").count() == 0
-    kinds = {(r.key, r.kind) for r in report.collect()}
+    kinds = {(r.key, r.deviation) for r in report.collect()}
     assert ("m2/part-00000.parquet", "renamed") in kinds and ("m2/part-00000.parquet", "extra") in kinds
     # A fraction in a column that must become an integer is refused, not truncated.
     _write_trip_like(f"{root}/m3/part-00000.parquet", [1.5])
@@ -132,3 +132,11 @@ def test_footer_check_of_a_missing_table(spark, sf_dir):
 
     got = verify_table(spark, "nowhere.trips", lake.footers(spark, sf_dir), lake.trips(spark, sf_dir)).collect()
     assert got and all((r.table_exists, r.schema_match, r.table_rows) == (False, False, None) for r in got)
+
+
+def test_changes_between_versions(spark):
+    loaded = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "a"), (3, "b")], "n int, s string")
+    republished = spark.createDataFrame([(1, None), (2, "a"), (3, "c"), (3, "c")], "n int, s string")
+    changes = loads.row_changes(loaded, republished)
+    assert {tuple(r) for r in changes.collect()} == {(1, None, "removed", 2), (3, "b", "removed", 1), (3, "c", "added", 2)}
+    assert loads.row_changes(loaded, loaded).isEmpty()

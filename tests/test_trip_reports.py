@@ -29,6 +29,7 @@ CASES = [
     (tr.column_null_profile, tr.COLUMN_NULL_PROFILE_SQL),
     (tr.dedupe_trips, tr.DEDUPE_TRIPS_SQL),
     (tr.trip_zone_enrichment, tr.TRIP_ZONE_ENRICHMENT_SQL),
+    (tr.peak_trips_in_progress, tr.PEAK_TRIPS_IN_PROGRESS_SQL),
 ]
 
 
@@ -40,3 +41,11 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_trips_at_once(spark):
+    times = [("09:10", "09:20"), ("09:20", "09:30"), ("09:50", "10:00"), ("11:30", "14:05"), ("11:40", "11:40"), ("11:50", "11:30")]
+    trips = spark.createDataFrame(times, "b string, e string").selectExpr(
+        *[f"CAST('2025-01-01 ' || {c} AS timestamp_ntz) AS {name}" for c, name in zip("be", (tr.tf.PICKUP, tr.tf.DROPOFF), strict=True)]
+    )
+    assert {r.hour.hour: r.peak_trips for r in tr.most_trips_at_once(trips).collect()} == {9: 1, 11: 1, 12: 1, 13: 1, 14: 1}

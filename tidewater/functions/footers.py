@@ -29,6 +29,8 @@ SPARK_TYPE_OF = {
     "timestamp[us]": "timestamp_ntz",
 }
 
+FOOTER_TYPE_OF = {spark: footer for footer, spark in reversed(SPARK_TYPE_OF.items())}
+
 # Trip files are named nyc/yellow_tripdata_YYYY-MM/part-NNNNN.parquet.
 TRIP_KEY_PATTERN = r"^nyc/yellow_tripdata_(\d{4}-\d{2})/(part-\d{5})\.parquet$"
 

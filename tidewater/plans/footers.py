@@ -7,13 +7,13 @@ data pages), so these checks can refuse a load before any row is copied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import footers as ff
 from tidewater.functions import trips as tf
 from tidewater.sources import lake
-from tidewater.sources.tables import read_table, table_exists
+from tidewater.sources.tables import default_warehouse, ensure_namespace, read_table, replace_table, table_exists
 
 
 def expand_columns(footers: DataFrame) -> DataFrame:
@@ -246,3 +246,71 @@ def verify_table(spark: SparkSession, name: str, footers: DataFrame, loaded: Dat
     keys = loaded.select(F.col("source_key").alias("key"))
     return verify_against_footers(spark, name, footers, keys)
 
+
+
+def schema_deviations(footers: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``key, column_name, deviation, expected, found`` wherever a file's schema isn't ``columns``.
+
+    ``columns`` are names with Spark types. A file's column stands for the one with its name,
+    ignoring case, and is ``renamed`` or ``retyped``, or both, where it differs; others are
+    ``missing`` or ``extra``. Types are named as in footers.
+    """
+
+    def deviation(name: Column, kind: str, expected: Column, found: Column) -> Column:
+        text = [c.cast("string").alias(a) for c, a in ((name, "column_name"), (F.lit(kind), "deviation"), (expected, "expected"), (found, "found"))]
+        return F.struct(*text)
+
+    files = footers.select("key", ff.footer_fields().alias("fields"))
+    wanted = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(ff.FOOTER_TYPE_OF.get(t, t)).alias("type")) for n, t in columns])
+    met = files.select("key", "fields", F.explode(wanted).alias("want")).select(
+        "key", "want", F.explode_outer(F.filter("fields", lambda f: F.lower(f["name"]) == F.lower("want.name"))).alias("have")
+    )
+    name, want, have = F.col("want.name"), F.col("want.type"), F.col("have.type")
+    of_wanted = F.array_compact(
+        F.array(
+            F.when(F.isnull("have"), deviation(name, "missing", want, F.lit(None))),
+            F.when(F.col("have.name") != name, deviation(name, "renamed", name, F.col("have.name"))),
+            F.when(have != want, deviation(name, "retyped", want, have)),
+        )
+    )
+    extra = files.select("key", F.explode("fields").alias("have")).filter(
+        ~F.lower("have.name").isin([n.lower() for n, _ in columns])
+    )
+    return (
+        met.select("key", F.explode(of_wanted).alias("found"))
+        .union(extra.select("key", deviation(F.col("have.name"), "extra", F.lit(None), have)))
+        .select("key", "found.*")
+    )
+
+
+def trip_file_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the deviations of all landed trip files from the trip table as a table."""
+    columns = [(n, t) for n, t in lake.trips(spark, data_dir).dtypes if n != "source_key"]
+    files = lake.footers(spark, data_dir).filter((F.col("bucket") == "raw") & ff.is_trip_key())
+    ensure_namespace(spark, "nyc")
+    replace_table(schema_deviations(files, columns), "nyc.trip_file_deviations", default_warehouse(spark))
+    return read_table(spark, "nyc.trip_file_deviations")
+
+
+def _trip_file_deviations_sql() -> str:
+    columns = ", ".join(f"('{n}', '{ff.FOOTER_TYPE_OF[t]}')" for n, t in tf.TRIP_COLUMNS)
+    return f"""
+WITH e(name, type) AS (VALUES {columns}),
+f AS (
+  SELECT key, x.name, x.type FROM (
+    SELECT key, unnest({_FIELDS_SQL}) AS x FROM file_footers
+    WHERE bucket = 'raw' AND regexp_matches(key, '^nyc/yellow_tripdata_\\d{{4}}-\\d{{2}}/part-\\d{{5}}\\.parquet$'))
+),
+p AS (
+  SELECT k.key, e.name AS want, e.type AS want_type, f.name AS have, f.type AS have_type
+  FROM (SELECT DISTINCT key FROM f) k CROSS JOIN e
+  LEFT JOIN f ON f.key = k.key AND lower(f.name) = lower(e.name)
+)
+SELECT key, want AS column_name, 'missing' AS deviation, want_type AS expected, NULL AS found FROM p WHERE have IS NULL
+UNION ALL SELECT key, want, 'renamed', want, have FROM p WHERE have <> want
+UNION ALL SELECT key, want, 'retyped', want_type, have_type FROM p WHERE have_type <> want_type
+UNION ALL SELECT key, name, 'extra', NULL, type FROM f WHERE lower(name) NOT IN (SELECT lower(name) FROM e)
+"""
+
+
+TRIP_FILE_DEVIATIONS_SQL = _trip_file_deviations_sql()

@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from tidewater.functions import footers as ff
 from tidewater.functions import trips as tf
 from tidewater.plans import inspect as ins
+from tidewater.plans.footers import schema_deviations
 from tidewater.plans.storage import rejected_requests
 from tidewater.sources import lake
 from tidewater.sources.files import ensure_zone, read_footers, zone_path
 from tidewater.sources.landing import land_files
 from tidewater.sources.tables import (
+    default_warehouse,
     ensure_namespace,
     quote_ident,
     quoted_name,
@@ -43,11 +45,6 @@ from tidewater.sources.tables import (
 log = logging.getLogger("tidewater.loads")
 
 
-def default_warehouse(spark: SparkSession) -> str:
-    """The session's warehouse folder, where published tables keep their data."""
-    return spark.conf.get("spark.sql.warehouse.dir")
-
-
 def _namespace(name: str) -> str:
     return ".".join(split_name(name)[:-1])
 
@@ -348,17 +345,15 @@ _WIDENING = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("t
 
 def _plan_projection(
     fields: list[tuple[str, str]], canonical: T.StructType
-) -> tuple[list, list[tuple[str, str, str]], list[str]]:
+) -> tuple[list, list[str]]:
     """How one file layout maps onto the canonical columns.
 
-    Returns the select expressions, the deviations ``(column, kind,
-    detail)`` and the columns that need an integrality check.
+    Returns the select expressions and the columns that need an integrality check.
     """
     by_lower: dict[str, list[tuple[str, str]]] = {}
     for name, typ in fields:
         by_lower.setdefault(name.lower(), []).append((name, typ))
-    exprs, deviations, integral_checks = [], [], []
-    used = set()
+    exprs, integral_checks = [], []
     for cf in canonical.fields:
         want = cf.dataType.simpleString()
         matches = by_lower.get(cf.name.lower(), [])
@@ -366,28 +361,19 @@ def _plan_projection(
         match = exact[0] if exact else (matches[0] if matches else None)
         if match is None:
             exprs.append(F.lit(None).cast(cf.dataType).alias(cf.name))
-            deviations.append((cf.name, "missing", "filled with nulls"))
             continue
         name, have = match
-        used.add(name)
         col = F.col(quote_ident(name))
-        if name != cf.name:
-            deviations.append((cf.name, "renamed", f"{name} -> {cf.name}"))
         if have == want:
             exprs.append(col.alias(cf.name))
         elif have in ("double", "float") and want in _INTEGRAL:
-            deviations.append((cf.name, "retyped", f"{have} -> {want}"))
             integral_checks.append(name)
             exprs.append(col.cast(want).alias(cf.name))
         elif (have, want) in _WIDENING:
-            deviations.append((cf.name, "retyped", f"{have} -> {want}"))
             exprs.append(col.cast(want).alias(cf.name))
         else:
             raise ValueError(f"column {name} of type {have} cannot become {want} without loss")
-    for name, _ in fields:
-        if name not in used:
-            deviations.append((name, "extra", "dropped"))
-    return exprs, deviations, integral_checks
+    return exprs, integral_checks
 
 
 def conform_files(
@@ -415,10 +401,10 @@ def conform_files(
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
         .collect()
     )
-    parts, deviation_rows = [], []
+    parts = []
     for layout in layouts:
         fields = [(f["name"], ff.SPARK_TYPE_OF.get(f["type"], f["type"])) for f in layout.fields]
-        exprs, deviations, checks = _plan_projection(fields, canonical)
+        exprs, checks = _plan_projection(fields, canonical)
         frame = spark.read.parquet(*[zone_path(root, k) for k in layout.keys])
         if checks:
             lossy = frame.select(
@@ -433,16 +419,12 @@ def conform_files(
             if bad:
                 raise ValueError(f"columns {bad} hold fractions in files {list(layout.keys)[:5]}; refusing")
         parts.append(frame.select(*exprs))
-        deviation_rows += [(k, c, kind, d) for k in layout.keys for c, kind, d in deviations]
     if not parts:
         raise ValueError("no files to conform")
     rows = parts[0]
     for more in parts[1:]:
         rows = rows.unionByName(more)
-    report = spark.createDataFrame(
-        deviation_rows, "key string, column_name string, kind string, detail string"
-    )
-    return rows, report
+    return rows, schema_deviations(footers, [(f.name, f.dataType.simpleString()) for f in canonical.fields])
 
 
 def load_drifted_files(
@@ -608,3 +590,19 @@ SELECT LocationID, regexp_replace(trim(Borough), ' {2,}', ' ', 'g') AS borough,
        LocationID IN (264, 265) AS is_unknown
 FROM taxi_zones
 """
+
+
+# --------------------------------------------------------------------------
+# Comparing versions
+
+
+def row_changes(loaded: DataFrame, republished: DataFrame) -> DataFrame:
+    """Rows to take out of ``loaded`` and to add to it to get exactly ``republished``.
+
+    One row per distinct row whose number of ``copies`` differs, with ``change`` 'removed' or
+    'added'. Nulls are equal to nulls. Both versions are read once and meet in one aggregation.
+    """
+    both = loaded.withColumn("_net", F.lit(-1)).unionByName(republished.withColumn("_net", F.lit(1)))
+    net = both.groupBy(*loaded.columns).agg(F.sum("_net").alias("_net")).filter("_net != 0")
+    change = F.when(F.col("_net") > 0, "added").otherwise("removed")
+    return net.select(*loaded.columns, change.alias("change"), F.abs("_net").alias("copies"))

@@ -625,3 +625,57 @@ def clean_zones(zones: DataFrame) -> DataFrame:
         F.col("service_zone"),
         F.col("LocationID").isin(*tf.UNKNOWN_ZONES).alias("is_unknown"),
     )
+
+
+# --------------------------------------------------------------------------
+# Trips under way
+
+
+def most_trips_at_once(trips: DataFrame) -> DataFrame:
+    """Per clock hour, the largest number of trips in progress at any one moment.
+
+    A trip lasts from its pickup to just before its dropoff. Pickups count 1 and dropoffs -1,
+    summed per moment first. The running total over all time is taken over one row per clock
+    hour, and then within each hour, so no task sees more than an hour's distinct moments.
+    """
+    both = [F.struct(F.col(at).alias("at"), F.lit(n).alias("n")) for at, n in ((tf.PICKUP, 1), (tf.DROPOFF, -1))]
+    change = F.explode(F.array(*both))
+    moments = trips.filter(F.col(tf.DROPOFF) > F.col(tf.PICKUP)).select(change.alias("change")).groupBy("change.at").agg(
+        F.sum("change.n").alias("n")
+    )
+    moments = moments.withColumn("hour", tf.hour_floor("at"))
+    in_order = Window.orderBy("hour")
+    hours = (
+        moments.groupBy("hour")
+        .agg(F.sum("n").alias("net"), F.min("at").alias("first"))
+        .withColumn("after", F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("before", F.col("after") - F.col("net"))
+        .withColumn("next", F.lead("hour").over(in_order))
+    )
+    within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.withColumn("running", F.sum("n").over(within)).groupBy("hour").agg(F.max("running").alias("highest"))
+    # Trips from the hour before count unless they end at the very start of this one.
+    carried = F.when(F.col("first") > F.col("hour"), F.col("before")).otherwise(0)
+    busy = hours.join(running, "hour").select("hour", F.greatest(F.col("before") + F.col("highest"), carried).alias("peak_trips"))
+    one = F.expr("INTERVAL 1 HOUR")
+    quiet = hours.filter((F.col("after") > 0) & (F.col("next") > F.col("hour") + one)).select(
+        F.explode(F.sequence(F.col("hour") + one, F.col("next") - one, one)).alias("hour"), F.col("after").alias("peak_trips")
+    )
+    return busy.filter("peak_trips > 0").union(quiet)
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return most_trips_at_once(lake.trips(spark, data_dir))
+
+
+# The number is largest just after a pickup or at the start of an hour.
+PEAK_TRIPS_IN_PROGRESS_SQL = """
+WITH t AS (
+  SELECT tpep_pickup_datetime AS b, tpep_dropoff_datetime AS e FROM taxi_trips
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), m AS (
+  SELECT b AS moment FROM t
+  UNION SELECT unnest(generate_series(date_trunc('hour', b) + INTERVAL 1 HOUR, e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) FROM t
+), n AS (SELECT moment, count(*) AS n FROM m JOIN t ON b <= moment AND moment < e GROUP BY 1)
+SELECT date_trunc('hour', moment) AS hour, max(n) AS peak_trips FROM n GROUP BY 1
+"""
