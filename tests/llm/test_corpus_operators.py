@@ -218,6 +218,13 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_short_paragraphs_stay_without_an_article_element():
+    blocks = ["x" * n for n in (30, 80, 120, 900, 1100, 1000, 150, 90, 60)]
+    body = "".join(f"<p>{b}</p>" for b in blocks)
+    for page in (f"<body><nav>Home</nav><div>{body}</div><div><p>Imprint</p></div></body>", f"<div>{body}"):
+        assert html_text.main_text(page).split("\n") == blocks
+
+
 def test_language_model(spark, texts):
     texts = [t or "" for t in texts]
     frame_ = spark.createDataFrame(list(enumerate(texts)), "id long, text string")

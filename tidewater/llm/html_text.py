@@ -2,8 +2,9 @@
 
 Each block element is a line with a ratio: its characters per tag, links counting as tags
 only. The ratios are smoothed with a Gaussian, and lines above a threshold are content.
-They point out the page's content region; everything in it that isn't navigation, an advert
-or the like is kept, so short paragraphs of the article survive.
+They point out the page's content region: its article or, without one, the element around
+these lines. Everything in it that isn't navigation, an advert or the like is kept, so short
+paragraphs of the article survive.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether to leave it out, article
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, whether to leave it out, article, first line
+        self.spans: list[tuple[int, int]] = []  # first line and end of each element with several lines
         self.parts: list[str] = []
         self.plain = self.tags = self.articles = self.links = 0
 
@@ -75,6 +77,8 @@ class _Lines(HTMLParser):
         if any(tag not in INLINE_TAGS for tag, *_ in self.open[i:]):
             self.end_line()
         self.links -= sum(tag == "a" for tag, *_ in self.open[i:])
+        end = len(self.lines)
+        self.spans += [(first, end) for *_, first in self.open[i:] if end - first > 1]
         del self.open[i:]
 
     def innermost_block(self) -> int:
@@ -95,12 +99,12 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, noise, article = self.open[-1] if self.open else ("", False, 0)
+        _, noise, article, _ = self.open[-1] if self.open else ("", False, 0, 0)
         if tag in ARTICLE_TAGS and not article:
             self.articles += 1
             article = self.articles
         self.links += tag == "a"
-        self.open.append((tag, tag not in PAGE_TAGS and (noise or self.is_noise(tag, attrs, article)), article))
+        self.open.append((tag, tag not in PAGE_TAGS and (noise or self.is_noise(tag, attrs, article)), article, len(self.lines)))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -122,6 +126,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
+    parser.close_from(0)
     lines = parser.lines
     if not lines:
         return ""
@@ -134,7 +139,9 @@ def main_text(html: str | None) -> str:
     article = max(within, key=within.__getitem__)
     if article and 2 * within[article] >= sum(within.values()):
         return "\n".join(text for text, *_, region in lines if region == article)
-    return "\n".join(text for text, *_ in lines[content[0] : content[-1] + 1])
+    around = [(end - first, first, end) for first, end in parser.spans if first <= content[0] and content[-1] < end]
+    _, first, end = min(around, default=(0, 0, len(lines)))
+    return "\n".join(text for text, *_ in lines[first:end])
 
 
 @F.pandas_udf(StringType())
