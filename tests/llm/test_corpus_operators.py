@@ -225,6 +225,14 @@ def test_short_paragraphs_stay_without_an_article_element():
         assert html_text.main_text(page).split("\n") == blocks
 
 
+def test_anchors_and_ordinary_names_within_an_article_stay():
+    page = """<article><h2 id="search">Search</h2><section id="related-work"><p id="share">Others</p></section>
+    <div class="notice">Mind the gap</div><pre>x = 1 <span class="hljs-comment"># one</span></pre>
+    <div class="share-buttons">Post it</div><section class="comments">Nice!</section><div id="ad">Buy</div></article>"""
+    assert html_text.main_text(page).split("\n") == ["Search", "Others", "Mind the gap", "x = 1 # one"]
+    assert html_text.main_text('<div><h2 id="menu">Menu</h2><p>Soup</p></div>') == "Menu\nSoup"
+
+
 def test_language_model(spark, texts):
     texts = [t or "" for t in texts]
     frame_ = spark.createDataFrame(list(enumerate(texts)), "id long, text string")

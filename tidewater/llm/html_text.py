@@ -30,6 +30,18 @@ NOISE_NAMES = frozenset(
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup promo related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Within an article, other names are ordinary: a heading's anchor, a notice, a comment in code.
+# There, a name marks noise only if it has one of these and at most PART_NAMES besides.
+ARTICLE_NOISE_NAMES = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comments complementary disqus nav navbar navigation newsletter "
+    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe".split()
+)
+PART_NAMES = frozenset(
+    "area article articles bar block box button buttons comment container content form icons item items links list post posts "
+    "section slot thread widget wrapper".split()
+)
+# Their ids are anchors to link to.
+ANCHOR_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # These hold the whole page, whatever their names say.
 PAGE_TAGS = frozenset(("html", "body", "main"))
@@ -70,8 +82,16 @@ class _Lines(HTMLParser):
     def is_noise(self, tag: str, attrs: list[tuple[str, str | None]], article: int) -> bool:
         if tag in NOISE_TAGS or (tag == "header" and not article):
             return True
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        return any(name == "hidden" for name, _ in attrs) or not NOISE_NAMES.isdisjoint(NAME.findall(names))
+        if any(name == "hidden" for name, _ in attrs):
+            return True
+        judged = ("class", "role") if tag in ANCHOR_TAGS else ("class", "id", "role")
+        names = " ".join(value or "" for name, value in attrs if name in judged).lower()
+        if not article:
+            return not NOISE_NAMES.isdisjoint(NAME.findall(names))
+        return any(
+            not ARTICLE_NOISE_NAMES.isdisjoint(parts) and parts <= ARTICLE_NOISE_NAMES | PART_NAMES
+            for parts in (set(NAME.findall(name)) for name in names.split())
+        )
 
     def close_from(self, i: int) -> None:
         if any(tag not in INLINE_TAGS for tag, *_ in self.open[i:]):
