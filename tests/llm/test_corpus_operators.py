@@ -178,6 +178,24 @@ def test_mix_comes_near_its_targets(spark):
     assert all(taken.get(r["row"], 0) <= 2 * r["size"] for r in rows)
 
 
+def test_small_sources_reach_their_targets_and_are_spread(spark):
+    rng = random.Random(8)
+    sizes = {"large": 9000, "other": 7000} | {f"tiny{i}": 40 for i in range(6)} | {"small": 130}
+    rows = [(i, words(rng, n // 10), s) for s, n in sizes.items() for i in range(10)]
+    docs = spark.createDataFrame([(i, t, s) for i, (_, t, s) in enumerate(rows)], "doc_id long, text string, source string")
+    documents, pieces = mixing.mix(docs)
+    targets = {r.source: r.target for r in documents.collect()}
+    found = sorted(pieces.collect(), key=lambda r: (r.slot, r.source, r.at))
+    taken = Counter()
+    for piece in found:
+        taken[piece.source] += piece.length
+    assert all(abs(taken[s] - target) <= 1 for s, target in targets.items())
+    half = sum(p.length for p in found[: len(found) // 2] if p.source == "large")
+    total = sum(p.length for p in found[: len(found) // 2])
+    assert abs(half / total - targets["large"] / sum(targets.values())) < 0.03
+    assert {r.source for r in mixing.mixed(docs).collect()} == set(sizes)
+
+
 def test_rules_tell_shouting_from_prose(spark):
     rng = random.Random(4)
     texts = [words(rng, 60) if i % 3 else (words(rng, 60).upper() + "!!") for i in range(300)]

@@ -1,10 +1,10 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-Every source's documents are shuffled onto a line of words and cut into blocks of equal
-length. Slot k of the mix belongs to the source on whose share of [0, 1) the golden-ratio
-point frac(k * phi) falls. These points are spread evenly, so each stretch of the mix, and
-not only the whole, has close to the target shares. The n-th slot of a source takes its
-n-th block; a source with more slots than blocks starts again.
+Every source's documents are shuffled onto a line of words, which repeats as often as its
+target takes. The line is cut at the target into slots of equal length, at least one, so a
+source of any size reaches its target. A source's slots are spread evenly over the mix, and
+golden-ratio offsets keep the sources apart. So each stretch of the mix, and not only the
+whole, has close to the target shares.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ BLOCK_WORDS = 128
 
 # frac(k * phi) in whole numbers: k times this, modulo 2^32, is exact and the same everywhere.
 GOLDEN_STEP = 2654435769
-CELLS = 1024
+# Slots are ordered by whole numbers from 0 to this.
+MIX_LENGTH = float(1 << 62)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """``source, no_source, source_size, target`` from documents with ``source, no_source, size``.
+    """``source, no_source, source_size, target, shift`` from documents with ``source, no_source, size``.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share
     SHARE_OF_ALL times all words. A target stops at MOST_REPEATS times its source's words,
     and the excess goes to the others by weight: target = min(cap, level * weight). The
     level is found from running sums over the sources in the order in which they fill up.
+    ``shift``, from 0 to 1, moves a source's slots against those of the others.
     The windows here see one row for each source name, never documents.
     """
     by_name = Window.orderBy("no_source", "source")
@@ -42,7 +44,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     ranked = (
         sizes.groupBy("source", "no_source")
         .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", F.element_at(cycle, (F.row_number().over(by_name) - 1) % len(weights) + 1))
+        .withColumn("rank", F.row_number().over(by_name).cast("long"))
+        .withColumn("weight", F.element_at(cycle, ((F.col("rank") - 1) % len(weights) + 1).cast("int")))
         .withColumn("cap", (MOST_REPEATS * F.col("source_size")).cast("double"))
         .withColumn("fills_at", F.col("cap") / F.col("weight"))
     )
@@ -53,43 +56,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     levels = ranked.withColumn("level", level)
     right = F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "level"))).over(everything)["level"]
     return levels.withColumn("right", right).select(
-        "source", "no_source", "source_size", F.least("cap", F.col("right") * F.col("weight")).alias("target")
+        "source", "no_source", "source_size", F.least("cap", F.col("right") * F.col("weight")).alias("target"),
+        (F.col("rank") * GOLDEN_STEP % (1 << 32) / float(1 << 32)).alias("shift"),
     )
 
 
-def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``slot, source, no_source, turn``: the source of every slot, and which of its turns it is.
+def with_slots(spans: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Cut spans of words, ``begin`` to ``end`` on their source's line, at the slots' borders.
 
-    Slots meet sources by grid cell, so neither side has to fit into one task.
+    Adds ``slot``, the slot's place in the mix, and ``first`` and ``last``, the part's words on
+    the line. Slots differ by one word at most; the longer ones come first.
     """
-    spark = targets.sparkSession
-    upto = Window.orderBy("no_source", "source").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(Window.partitionBy())
-    unit = float(1 << 32)
-    shares = saved(
-        targets.filter("target > 0")
-        .withColumn("end", F.round(F.sum("target").over(upto) / total * unit).cast("long"))
-        .withColumn("start", F.coalesce(F.lag("end").over(Window.orderBy("no_source", "source")), F.lit(0)))
-        .withColumn("total", total),
-        "shares",
+    words = F.greatest(F.round("target").cast("long"), F.lit(1))
+    spans = spans.withColumn("_words", words).withColumn("_slots", F.ceil(F.col("_words") / block_words))
+    spans = spans.withColumn("_length", F.expr("_words div _slots")).withColumn("_longer", F.col("_words") % F.col("_slots"))
+    spans = spans.withColumn("end", F.least("end", "_words")).filter("begin < end")
+
+    def turn_at(word: str) -> Column:
+        return F.expr(f"if({word} < _longer * (_length + 1), ({word}) div (_length + 1), ({word} - _longer) div _length)")
+
+    def start_of(turn: Column) -> Column:
+        return turn * F.col("_length") + F.least(turn, F.col("_longer"))
+
+    turn = F.col("_turn")
+    parts = spans.withColumn("_turn", F.explode(F.sequence(turn_at("begin"), turn_at("end - 1"))))
+    return parts.select(
+        *spans.columns[:-4],
+        ((turn + F.col("shift")) / F.col("_slots") * MIX_LENGTH).cast("long").alias("slot"),
+        F.greatest("begin", start_of(turn)).alias("first"),
+        F.least("end", start_of(turn + 1)).alias("last"),
     )
-    found = shares.agg(F.max("total")).first()[0]
-    n_slots = round((found or 0.0) / block_words)
-    width = (1 << 32) // CELLS
-    cells = shares.filter("end > start").select(
-        "source", "no_source", "start", "end",
-        F.explode(F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") - 1) / width))).alias("cell"),
-    )
-    slots = spark.range(n_slots).select(
-        F.col("id").alias("slot"), F.pmod((F.col("id") % (1 << 31)) * GOLDEN_STEP, F.lit(1 << 32)).alias("point")
-    )
-    slots = slots.withColumn("cell", F.floor(F.col("point") / width))
-    owned = slots.join(cells, "cell").filter("point >= start AND point < end")
-    stretch = max(1, -(-n_slots // RANGES))
-    owned = owned.select(
-        "slot", "source", "no_source", F.floor(F.col("slot") / stretch).alias("_range"), F.lit(1).cast("long").alias("_one")
-    )
-    return running_total(owned, ["source", "no_source"], "_range", ["slot"], "_one", "turn").drop("_range", "_one")
 
 
 def _keyed(docs: DataFrame, source_col: str) -> tuple[Column, Column]:
@@ -102,8 +98,8 @@ def mix(
     """``(documents, pieces)`` of the mix.
 
     ``documents`` has ``row, id, who, size, source, no_source, source_size, target`` for each
-    document; ``who`` is a hash of its id and text. ``pieces`` is the mix itself: in the order of ``slot`` and ``at``, the words
-    ``start`` to ``start + length`` of document ``row``. Null texts and texts without words
+    document; ``who`` is a hash of its id and text. ``pieces`` is the mix itself: in the order of
+    ``slot, source, no_source, at``, the words ``start`` to ``start + length`` of document ``row``. Null texts and texts without words
     have size 0 and no pieces. Repeated rows are documents of their own.
     """
     source, no_source = _keyed(docs, source_col)
@@ -122,37 +118,36 @@ def mix(
     targets = saved(source_targets(sizes), "targets")
     documents = sizes.join(targets, key)
     line = running_total(
-        sizes.filter("size > 0").withColumn("_range", range_of(F.col("who"))), key, "_range", ["who", "row"], "size", "begin"
+        sizes.filter("size > 0").withColumn("_range", range_of(F.col("who"))), key, "_range", ["who", "row"], "size", "place"
     )
-    end = F.col("begin") + F.col("size")
-    blocks = line.select(
-        "row", *key, "begin", end.alias("end"),
-        F.explode(F.sequence(F.floor(F.col("begin") / block_words), F.floor((end - 1) / block_words))).alias("block"),
+    rounds = F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)))
+    begin = F.col("place") + F.col("round") * F.col("source_size")
+    spans = line.join(targets, key).withColumn("round", rounds).select(
+        "row", *key, "target", "shift", begin.alias("begin"), (begin + F.col("size")).alias("end")
     )
-    n_blocks = F.ceil(F.col("source_size") / block_words)
-    turns = schedule(targets, block_words).join(targets, key).filter(F.col("turn") < MOST_REPEATS * n_blocks)
-    turns = turns.select("slot", *key, (F.col("turn") % n_blocks).alias("block"))
-    first = F.greatest("begin", F.col("block") * block_words)
-    pieces = turns.join(blocks, [*key, "block"]).select(
-        "slot", first.alias("at"), "row", (first - F.col("begin")).alias("start"),
-        (F.least("end", (F.col("block") + 1) * block_words) - first).alias("length"),
+    pieces = with_slots(spans, block_words).select(
+        "slot", *key, F.col("first").alias("at"), "row", (F.col("first") - F.col("begin")).alias("start"),
+        (F.col("last") - F.col("first")).alias("length"),
     )
-    return documents, pieces
+    return documents.drop("shift"), pieces
 
 
 def _with_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-    return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+    """Add ``taken``, the words that the mix takes, and ``leads``, whether it's the first of its source."""
+    taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"), (F.min("at") == 0).alias("leads"))
+    documents = documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+    return documents.withColumn("leads", F.coalesce("leads", F.lit(False)))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix, with their columns unchanged and repeated as often as it takes them.
 
-    Where the last block of a source cuts a document, the larger part decides. Documents
-    without words aren't in the mix.
+    Where the target of a source cuts a document, the larger part decides, but the first
+    document of each source stays. Documents without words aren't in the mix.
     """
     documents = _with_taken(*mix(docs, id_col, text_col, source_col)).filter("size > 0")
-    times = documents.groupBy("who").agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    copies = F.greatest(F.round(F.col("taken") / F.col("size")), F.col("leads").cast("double"))
+    times = documents.groupBy("who").agg(F.sum(copies).cast("int").alias("times"))
     rows = docs.select(F.xxhash64(id_col, text_col).alias("who"), F.struct("*").alias("doc")).join(times.filter("times > 0"), "who")
     repeated = rows.dropDuplicates(["who"]).select("doc", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.select("doc.*")
