@@ -266,6 +266,18 @@ def test_language_model(spark, texts):
     assert np.allclose((10.0**model.chances).sum(1), 1)
 
 
+def test_class_weights_get_at_least_twelve_updates(spark, monkeypatch):
+    summed, updates = language_model._summed, []
+
+    def counted(following, weights):
+        updates.extend([] if weights is None else [1])
+        return summed(following, weights)
+
+    monkeypatch.setattr(language_model, "_summed", counted)
+    language_model.fit(spark.createDataFrame([("one two three",)], "text string"))
+    assert len(updates) >= 12
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((150, 16))

@@ -23,7 +23,7 @@ from tidewater.llm.frames import saved, table
 CLASSES = 64
 ENDING_BYTES = 2
 FEATURES = 1 << 12
-UPDATES = 8
+UPDATES = 12
 STRONGEST_UPDATE = 2.0
 # Partitions of the contexts; each sends the driver one gradient of fixed size.
 PARTS = 4
