@@ -203,7 +203,8 @@ def test_rules_tell_shouting_from_prose(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0), None) for i in range(200)] + [(5, None, 0)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id for r in quality.keep_good(docs, labels).collect()}
     assert {i for i in range(200, 300) if i in kept} == {i for i in range(200, 300) if i % 3}
-    assert quality.keep_good(docs, labels.limit(0)).count() == 0  # nothing learned, nothing trusted
+    for few in (0, 5):  # nothing learned, nothing dropped
+        assert quality.keep_good(docs, labels.limit(few)).count() == docs.count()
 
 
 def test_personal_data_by_form_matches_plain_patterns():

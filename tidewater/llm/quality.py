@@ -163,7 +163,12 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents predicted to be of good quality, with their columns unchanged."""
+    """The documents predicted to be of good quality, with their columns unchanged.
+
+    All of them, if the labels are too few or too alike to learn any rules from.
+    """
     _, model = _learn(docs, labels)
+    if not model.weights:
+        return docs
     judged = with_statistics(docs, "text", [F.struct("*").alias("doc")])
     return judged.filter(model.score() >= GOOD).select("doc.*")
