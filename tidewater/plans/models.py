@@ -1,9 +1,10 @@
 """Models over loaded trips: expected fares with outlier flags, and a demand forecast.
 
-Both train on every row in one or two distributed passes:
+Both train in one or two distributed passes:
 
 - the fare model is a linear regression solved by the normal equations
-  (``solver="normal"``), i.e. one aggregation of X'X over all rows, with
+  (``solver="normal"``), i.e. one aggregation of X'X over ordinary metered
+  trips (standard rate code, plausible fare, distance and duration), with
   zones entered through per-zone rates learned by a group-by (no 265-wide
   one-hot vectors); each rate code then charges a multiple of that fare or
   a flat one, learned from medians over all its trips;
