@@ -27,6 +27,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a frame that ``saved`` returned, once nothing reads it any more."""
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()[:1]}:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def range_of(position: Column) -> Column:
     """The range, 0 to RANGES - 1, of a 64-bit hash; ranges follow the hash's order."""
     return F.shiftright(position, 52) + F.lit(RANGES // 2)
