@@ -29,7 +29,7 @@ from tidewater.plans.footers import schema_deviations
 from tidewater.plans.storage import rejected_requests
 from tidewater.sources import lake
 from tidewater.sources.files import ensure_zone, read_footers, zone_path
-from tidewater.sources.landing import land_files
+from tidewater.sources.landing import land_files, repair_files
 from tidewater.sources.tables import (
     default_warehouse,
     ensure_namespace,
@@ -57,7 +57,7 @@ def _raise_on_failed(statuses: DataFrame) -> None:
     failed = statuses.filter(F.col("status") == "failed").select("key", "error").limit(20).collect()
     if failed:
         detail = "; ".join(f"{r.key}: {r.error}" for r in failed)
-        raise RuntimeError(f"landing failed, table left unchanged: {detail}")
+        raise RuntimeError(f"copying failed, tables left unchanged: {detail}")
 
 
 # --------------------------------------------------------------------------
@@ -267,6 +267,20 @@ def load_files(
     return LoadReport(statuses, summary)
 
 
+def repair_landed_files(spark: SparkSession, manifest: DataFrame, raw_root: str) -> DataFrame:
+    """Make cut-off landed Parquet files whole again and read back how many rows each file holds.
+
+    ``key, status, bytes_before, bytes_after, row_count`` for each requested file that the
+    raw zone has; see :func:`tidewater.sources.landing.repair_files`. Raises when a file
+    could not be repaired; the others are then whole, and running again goes on from there.
+    """
+    report = repair_files(spark, manifest, raw_root)
+    _raise_on_failed(report)
+    landed = report.filter(F.col("status") != "missing")
+    rows = read_footers(spark, landed.select("key"), raw_root).select("key", F.col("num_rows").alias("row_count"))
+    return landed.join(rows, "key").select("key", "status", "bytes_before", "bytes_after", "row_count")
+
+
 # --------------------------------------------------------------------------
 # Month partitions
 

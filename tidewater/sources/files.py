@@ -27,12 +27,15 @@ def zone_path(root: str, key: str) -> str:
     return f"{root.rstrip('/')}/{key}"
 
 
-def storage_opener(spark: SparkSession) -> Callable[[str], tuple[FileSystem, str]]:
+def storage_opener(
+    spark: SparkSession, create_buckets: bool = False
+) -> Callable[[str], tuple[FileSystem, str]]:
     """A function from a URI or bare path to its pyarrow filesystem and the path there.
 
-    S3 buckets are opened with the endpoint, region and keys that the session gives Spark's
-    own reader (``spark.hadoop.fs.s3a.*``). The function travels with tasks, which need
-    nothing but pyarrow to call it.
+    A bare path lies on the storage that Spark takes for it (``fs.defaultFS``). S3 buckets are
+    opened with the endpoint, region and keys that the session gives Spark's own reader
+    (``spark.hadoop.fs.s3a.*``). The function travels with tasks, which need nothing but
+    pyarrow to call it.
     """
 
     def setting(name: str) -> str | None:
@@ -47,10 +50,15 @@ def storage_opener(spark: SparkSession) -> Callable[[str], tuple[FileSystem, str
         "scheme": "http" if setting("connection.ssl.enabled") == "false" else None,
     }
     s3 = {name: value for name, value in given.items() if value}
+    if create_buckets:
+        s3["allow_bucket_creation"] = True
+    default_root = (spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///").rstrip("/")
 
     def open_storage(uri):
         from pyarrow import fs as pafs
 
+        if "://" not in uri and not uri.startswith("file:") and not default_root.startswith("file:"):
+            uri = default_root + uri
         scheme, _, path = uri.rpartition("://")
         if scheme in ("s3", "s3a", "s3n"):
             return (pafs.S3FileSystem(**s3), path) if s3 else pafs.FileSystem.from_uri(f"s3://{path}")
@@ -62,8 +70,8 @@ def storage_opener(spark: SparkSession) -> Callable[[str], tuple[FileSystem, str
 
 
 def ensure_zone(spark: SparkSession, root: str) -> None:
-    """Create a zone's root folder if missing (object stores need nothing)."""
-    filesystem, path = storage_opener(spark)(root)
+    """Create a zone's root folder, and on S3 its bucket, if missing."""
+    filesystem, path = storage_opener(spark, create_buckets=True)(root)
     filesystem.create_dir(path, recursive=True)
 
 
