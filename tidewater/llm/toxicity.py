@@ -30,7 +30,7 @@ MOST_EXAMPLES = 200_000
 PRIOR = 0.05
 # Standard deviations by which a word's log-odds are lowered, and what they must then exceed.
 CERTAINTY, LEAST_ODDS = 2.0, 0.5
-# A word must make up this share of toxic text, so at most 100,000 words can be kept.
+# A word must have this share of all words' documents, so at most 100,000 words can be kept.
 LEAST_SHARE = 1e-5
 # What a word that isn't toxic takes off a passage's score.
 DRIFT = 0.1
@@ -43,41 +43,51 @@ BETWEEN_WORDS = r"[^\p{L}\p{Nl}\p{No}]+"
 Passage = tuple[int, int, float]
 
 
+def _documents_by_word(examples: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``word, n``: the documents that hold each word (of ``among``, if given).
+
+    A word together with the one before it only counts for the first document that holds
+    both, so copies of a document add nothing.
+    """
+    words = F.split(F.lower("text"), BETWEEN_WORDS)
+    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
+    seen = examples.select("id", F.explode(pairs).alias("pair")).select("id", "pair.*").filter("word != ''")
+    if among is not None:
+        seen = seen.join(F.broadcast(among), "word", "left_semi")
+    first = seen.groupBy("word", F.hash("before")).agg(F.min("id").alias("id"))
+    return first.select("word", "id").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_odds(examples: DataFrame) -> dict[str, tuple[float, float]]:
     """Words that mark toxic text, with their log-odds and their share of clean text.
 
     The examples have ``id``, ``text`` and ``toxic`` (0 or 1). Without both kinds there are no
-    such words. A word counts once for each document, and a word together with the one before
-    it only for the first document that holds both; so neither one document's own vocabulary
-    nor copies of it make a word look toxic.
+    such words.
     """
-    words = F.split(F.lower("text"), BETWEEN_WORDS)
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    seen = (
-        examples.select("id", "toxic", F.explode(pairs).alias("pair"))
-        .filter("pair.word != ''")
-        .groupBy("toxic", "pair.word", F.xxhash64("pair.before").alias("before"))
-        .agg(F.min("id").alias("id"))
-    )
-    counts = saved(
-        seen.select("toxic", "word", "id").distinct().groupBy("word")
-        .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")),
-        "words",
-    )
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
-    if not totals.toxic or not totals.clean:
+    toxic_docs, clean_docs = examples.filter("toxic = 1"), examples.filter("toxic = 0")
+    n_toxic = toxic_docs.count()
+    clean = clean_docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size(F.split("text", BETWEEN_WORDS))).alias("words")).first()
+    if not n_toxic or not clean.n:
         return {}
-    prior = PRIOR * (F.col("toxic") + F.col("clean"))
-    prior_total = PRIOR * (totals.toxic + totals.clean)
+    prior_docs = PRIOR * (n_toxic + clean.n)
+
+    def odds(in_clean: Column) -> Column:
+        prior = PRIOR * (F.col("toxic") + in_clean)
+
+        def side(found: Column, total: int) -> Column:
+            return F.ln((found + prior) / (total + prior_docs - found - prior))
 
-    def log_odds(side: str, total: int) -> Column:
-        return F.ln((F.col(side) + prior) / (total + prior_total - F.col(side) - prior))
+        spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (in_clean + prior))
+        return side(F.col("toxic"), n_toxic) - side(in_clean, clean.n) - CERTAINTY * spread
 
-    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    odds = log_odds("toxic", totals.toxic) - log_odds("clean", totals.clean) - CERTAINTY * spread
-    share = (F.col("clean") + prior) / (totals.clean + prior_total)
-    kept = counts.filter(F.col("toxic") >= LEAST_SHARE * totals.toxic).select("word", odds.alias("odds"), share.alias("share"))
-    return {r.word: (r.odds, r.share) for r in kept.filter(F.col("odds") > LEAST_ODDS).collect()}
+    toxic = saved(_documents_by_word(toxic_docs).withColumnRenamed("n", "toxic"), "toxic-words")
+    total = toxic.agg(F.sum("toxic")).first()[0] or 0
+    # Words that would mark toxic text if no clean document held them.
+    possible = saved(toxic.filter((F.col("toxic") >= LEAST_SHARE * total) & (odds(F.lit(0)) > LEAST_ODDS)), "possible-words")
+    counts = possible.join(_documents_by_word(clean_docs, possible.select("word")), "word", "left").fillna(0, ["n"])
+    share = (F.col("n") + PRIOR * (F.col("toxic") + F.col("n"))) / F.greatest(F.lit(clean.words), F.lit(1))
+    kept = counts.select("word", odds(F.col("n")).alias("odds"), share.alias("share")).filter(F.col("odds") > LEAST_ODDS)
+    return {r.word: (r.odds, r.share) for r in kept.collect()}
 
 
 def best_passages(hits: list[tuple[int, float]], drift: float = DRIFT) -> list[Passage]:
