@@ -62,3 +62,25 @@ def sequence_within(
         .withColumn(out, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
         .drop("_task", "_otask", "_pos", "_first", "_before", *[f"_g{i}" for i in range(len(group))])
     )
+
+
+def running_sum(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in ``order`` (a total order).
+
+    The rows are cut into ranges that are summed in parallel; one total per range is then
+    added up. Within a group of adjacent rows, differences of ``out`` are the group's own sums.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    before = (Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_task").agg(F.sum(value).alias("_total"))
+    # One row per range, so a single window over all of them is small.
+    starts = totals.select("_task", F.coalesce(F.sum("_total").over(Window.orderBy("_task").rowsBetween(*before)), F.lit(0)).alias("_start"))
+    within = F.sum(value).over(Window.partitionBy("_task").orderBy(*order).rowsBetween(*before))
+    return (
+        ranged.withColumn(out, F.coalesce(within, F.lit(0)))
+        .join(F.broadcast(starts), "_task")
+        .withColumn(out, F.col(out) + F.col("_start"))
+        .drop("_task", "_start")
+    )

@@ -144,6 +144,12 @@ def replace_table(
     return Published(name, path, rows)
 
 
+def publish_folder(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
+    """Point table ``name`` at the complete Parquet folder ``path``, showing only ``columns``."""
+    shown = ", ".join(quote_ident(c) for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(name)} AS SELECT {shown} FROM parquet.{quote_path(path)}")
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The data folder behind a table published by ``replace_table``."""
     try:
