@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -303,3 +304,58 @@ def test_pipeline_keeps_columns_and_takes_empty_tables(spark, texts, tmp_path):
             assert result.columns == docs.columns
             result.count()
         assert stages["packing"](spark, docs, str(tmp_path)).count() >= docs.count()
+
+
+PARAGRAPHS = "".join(f"<p>Paragraph {i} tells a good deal about rivers, tides and the people living by them.</p>" for i in range(4))
+STORY = [f"Paragraph {i} tells a good deal about rivers, tides and the people living by them." for i in range(4)]
+COMMENT = "<p>A reader writes at some length that they disagree with all of the above.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article>{PARAGRAPHS}<section id="comments">{COMMENT}</section></article>',
+        f'<div>{PARAGRAPHS}</div><section id="comments">{COMMENT}</section>',
+        f'<article>{PARAGRAPHS}</article><section id="comments">{COMMENT}</section>',
+        f'<article>{PARAGRAPHS}<div class="comment">{COMMENT}</div></article>',
+        f'<article>{PARAGRAPHS}<ol class="comment-list"><li>{COMMENT}</li></ol></article>',
+        f'<main><div class="cookie-banner">We use cookies.</div><article>{PARAGRAPHS}</article></main>',
+        f'<main><div class="menu">Home News</div><article>{PARAGRAPHS}</article><p>More stories</p></main>',
+        f'<main><header>The Daily Tide</header><article>{PARAGRAPHS}</article></main>',
+        f'<main>{PARAGRAPHS}<section id="comments">{COMMENT}</section></main>',
+        f'<main><article>{PARAGRAPHS}<article class="comment">{COMMENT}</article></article></main>',
+        f'<nav>Home</nav><div id="content">{PARAGRAPHS}</div><aside>Other news</aside>',
+    ],
+)
+def test_layouts_with_noise_around_the_article(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == STORY
+
+
+def test_ordinary_sections_and_code_comments_stay():
+    page = f'<article>{PARAGRAPHS}<section id="related-work"><p>Others</p></section><pre>x <span class="comment"># one</span></pre></article>'
+    assert html_text.main_text(page).split("\n") == [*STORY, "Others", "x # one"]
+
+
+def test_many_partitions_need_few_more_sequences(spark):
+    rng = random.Random(8)
+    docs = frame(spark, [words(rng, rng.choice([5, 40, 300, 900])) for _ in range(1500)])
+    rows = packing.pack(docs.repartition(60)).select("sequence_id", "length", "offset").collect()
+    ends = {}
+    for r in sorted(rows):
+        ends.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in ends.values():
+        places.sort()
+        assert all(a + n == b for (a, n), (b, _) in zip([(0, 0), *places], places))
+        assert sum(n for _, n in places) <= packing.SEQUENCE_LENGTH
+    together = 1 + max(s for s, _ in packing.best_fit([r.length for r in rows], packing.SEQUENCE_LENGTH))
+    assert together <= len(ends) <= 1.01 * together + 1
+
+
+def test_special_tokens_are_told_by_case(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    texts = ["end <|ENDOFTEXT|> of", "end <|endoftext|> of", "END of", "<|StartOfText|>x<|startoftext|>"]
+    for row in packing.pack(frame(spark, texts)).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert ids == [*tokenizer.encode(texts[row.id], add_special_tokens=False).ids, packing.END_OF_DOCUMENT]

@@ -30,8 +30,8 @@ NOISE_NAMES = frozenset(
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup promo related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Within an article, other names are ordinary: a heading's anchor, a notice, a comment in code.
-# There, a name marks noise only if it has one of these and at most PART_NAMES besides.
+# Within an article, other names are ordinary: a heading's anchor, a notice. There, a name marks
+# noise only if it has one of these and at most PART_NAMES besides. So do the ids of sections.
 ARTICLE_NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comments complementary disqus nav navbar navigation newsletter "
     "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe".split()
@@ -40,8 +40,10 @@ PART_NAMES = frozenset(
     "area article articles bar block box button buttons comment container content form icons item items links list post posts "
     "section slot thread widget wrapper".split()
 )
+# A comment in highlighted code is part of the article, but a block named so is a reader's.
+BLOCK_NOISE_NAMES = ARTICLE_NOISE_NAMES | {"comment"}
 # Their ids are anchors to link to.
-ANCHOR_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
+ANCHOR_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # These hold the whole page, whatever their names say.
 PAGE_TAGS = frozenset(("html", "body", "main"))
@@ -72,6 +74,7 @@ class _Lines(HTMLParser):
         self.spans: list[tuple[int, int]] = []  # first line and end of each element with several lines
         self.parts: list[str] = []
         self.plain = self.tags = self.articles = self.links = 0
+        self.mains: set[int] = set()  # articles that are only a main element so far
 
     def end_line(self) -> None:
         text = WHITE_SPACE.sub(" ", "".join(self.parts)).strip()
@@ -85,13 +88,18 @@ class _Lines(HTMLParser):
         if any(name == "hidden" for name, _ in attrs):
             return True
         judged = ("class", "role") if tag in ANCHOR_TAGS else ("class", "id", "role")
-        names = " ".join(value or "" for name, value in attrs if name in judged).lower()
-        if not article:
-            return not NOISE_NAMES.isdisjoint(NAME.findall(names))
-        return any(
-            not ARTICLE_NOISE_NAMES.isdisjoint(parts) and parts <= ARTICLE_NOISE_NAMES | PART_NAMES
-            for parts in (set(NAME.findall(name)) for name in names.split())
-        )
+        given = {name: (value or "").lower() for name, value in attrs if name in judged}
+        marks = ARTICLE_NOISE_NAMES if tag in INLINE_TAGS else BLOCK_NOISE_NAMES
+
+        def is_marked(names: str) -> bool:
+            each = (set(NAME.findall(name)) for name in names.split())
+            return any(not marks.isdisjoint(parts) and parts <= marks | PART_NAMES for parts in each)
+
+        if article:
+            return is_marked(" ".join(given.values()))
+        if tag == "section" and is_marked(given.pop("id", "")):
+            return True
+        return not NOISE_NAMES.isdisjoint(NAME.findall(" ".join(given.values())))
 
     def close_from(self, i: int) -> None:
         if any(tag not in INLINE_TAGS for tag, *_ in self.open[i:]):
@@ -120,9 +128,11 @@ class _Lines(HTMLParser):
         if tag in VOID_TAGS:
             return
         _, noise, article, _ = self.open[-1] if self.open else ("", False, 0, 0)
-        if tag in ARTICLE_TAGS and not article:
+        if tag in ARTICLE_TAGS and (not article or (tag == "article" and article in self.mains)):
             self.articles += 1
             article = self.articles
+            if tag == "main":
+                self.mains.add(article)
         self.links += tag == "a"
         self.open.append((tag, tag not in PAGE_TAGS and (noise or self.is_noise(tag, attrs, article)), article, len(self.lines)))
 

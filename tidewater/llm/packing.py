@@ -3,7 +3,8 @@
 Best-fit decreasing: the longest pieces go first, each into the open sequence that it
 leaves the least room in. A segment tree over the room left (0 to the sequence length)
 finds that sequence in logarithmic time. Tokenizing and packing happen in one pass over
-each partition, so token ids are never shuffled.
+each partition. What is in sequences that this leaves part empty, a few for each partition,
+is then packed once more across partitions; no other token ids are shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import table
+from tidewater.llm.frames import saved, table
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -30,11 +31,15 @@ VOCABULARY = "word_bpe_49k.json"
 WINDOW_TOKENS = 1 << 24
 # Words whose ids a Python worker remembers; those that come later are encoded for each batch of texts.
 REMEMBERED_WORDS = 800_000
+# Longer ones aren't remembered; in scripts without spaces a whole line is one word.
+REMEMBERED_BYTES = 64
+# Sequences filled less than this are packed again.
+FULL = 0.995
 WORDS_AT_ONCE = 200
 TEXTS_AT_ONCE = 256
 ID_BYTES = 4
 
-SCHEMA = "id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+SCHEMA = "id long, piece int, start long, length long, ids binary, sequence_id long, offset long, is_open boolean"
 
 
 class RoomTree:
@@ -88,7 +93,8 @@ class WordIds(dict):
     """Little-endian 32-bit token ids of words, and of texts made of them.
 
     The vocabulary's tokens never span white space and ignore case, so a text's ids are its
-    lower-case words' ids in a row, and a word met before needn't be encoded again.
+    lower-case words' ids in a row, and a word met before needn't be encoded again. Only special
+    tokens heed case; a text with one of them, however written, is encoded as a whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -98,6 +104,7 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.new: list[bytes] = []
+        self.special = [str(t.content).lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytearray:
         """An empty array for a new word, filled by the next call of ``_encode``."""
@@ -115,13 +122,19 @@ class WordIds(dict):
         for word, start, end in zip(words, cuts, cuts[1:], strict=False):
             self[word] += ids[start:end]
 
+    def _whole(self, text: bytes) -> bytes:
+        return np.asarray(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
     def texts(self, texts: list[bytes]) -> Iterator[bytes]:
-        found = [list(map(self.__getitem__, text.lower().split())) for text in texts]
+        lowered = [text.lower() for text in texts]
+        whole = {i: self._whole(texts[i]) for i, text in enumerate(lowered) if any(mark in text for mark in self.special)}
+        found = [[whole[i]] if i in whole else list(map(self.__getitem__, text.split())) for i, text in enumerate(lowered)]
         for at in range(0, len(self.new), WORDS_AT_ONCE):
             self._encode(self.new[at : at + WORDS_AT_ONCE])
         yield from map(b"".join, found)
-        if len(self) > REMEMBERED_WORDS:
-            for word in self.new:
+        full = len(self) > REMEMBERED_WORDS
+        for word in self.new:
+            if full or len(word) > REMEMBERED_BYTES:
                 del self[word]
         self.new = []
 
@@ -156,32 +169,48 @@ def _windows(pieces: Iterable[tuple], tokens: int) -> Iterator[list[tuple]]:
         yield window
 
 
+def _place(pieces: Iterable[tuple], length: int, first: int) -> Iterator[pa.RecordBatch]:
+    """Pack the pieces window by window into sequences numbered from ``first``."""
+    for window in _windows(pieces, WINDOW_TOKENS):
+        lengths = [len(ids) // ID_BYTES for *_, ids in window]
+        placed = best_fit(lengths, length)
+        filled = np.bincount([s for s, _ in placed], lengths)
+        for at in range(0, len(window), 1024):
+            keys, pieces, starts, ids = zip(*window[at : at + 1024], strict=True)
+            sequences, offsets = zip(*placed[at : at + 1024], strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys, pa.int64()),
+                    pa.array(pieces, pa.int32()),
+                    pa.array(starts, pa.int64()),
+                    pa.array(lengths[at : at + 1024], pa.int64()),
+                    pa.array(ids, pa.binary()),
+                    pa.array([first + s for s in sequences], pa.int64()),
+                    pa.array(offsets, pa.int64()),
+                    pa.array(filled[list(sequences)] < FULL * length),
+                ],
+                names=["id", "piece", "start", "length", "ids", "sequence_id", "offset", "is_open"],
+            )
+        first += len(filled)
+
+
 def _packer(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
-        for window in _windows(_pieces(batches, _word_ids(vocabulary), length), WINDOW_TOKENS):
-            lengths = [len(ids) // ID_BYTES for *_, ids in window]
-            placed = best_fit(lengths, length)
-            for at in range(0, len(window), 1024):
-                keys, pieces, starts, ids = zip(*window[at : at + 1024], strict=True)
-                sequences, offsets = zip(*placed[at : at + 1024], strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys, pa.int64()),
-                        pa.array(pieces, pa.int32()),
-                        pa.array(starts, pa.int64()),
-                        pa.array(lengths[at : at + 1024], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array([first + s for s in sequences], pa.int64()),
-                        pa.array(offsets, pa.int64()),
-                    ],
-                    names=["id", "piece", "start", "length", "ids", "sequence_id", "offset"],
-                )
-            first += 1 + max(s for s, _ in placed)
+        pieces = _pieces(batches, _word_ids(vocabulary), length)
+        return _place(pieces, length, TaskContext.get().partitionId() << 40)
 
     return pack_partition
 
 
+def _repacker(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4)), strict=True))
+        # These numbers lie above all of the first pass.
+        return _place(pieces, length, (1 << 62) + (TaskContext.get().partitionId() << 40))
+
+    return repack
+
+
 def pack(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -199,7 +228,13 @@ def pack(
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_packer(vocabulary, length), SCHEMA)
+    packed = saved(rows.mapInArrow(_packer(vocabulary, length), SCHEMA), "packed")
+    part_filled = packed.filter("is_open")
+    tasks = -(-(part_filled.agg(F.sum("length")).first()[0] or 0) // WINDOW_TOKENS)
+    if tasks:
+        dealt = part_filled.repartition(tasks, "sequence_id").sortWithinPartitions("sequence_id", "offset")
+        packed = packed.filter("NOT is_open").union(dealt.mapInArrow(_repacker(length), SCHEMA))
+    return packed.drop("is_open")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
