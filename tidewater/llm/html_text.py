@@ -85,6 +85,8 @@ class _Lines(HTMLParser):
     def is_noise(self, tag: str, attrs: list[tuple[str, str | None]], article: int) -> bool:
         if tag in NOISE_TAGS or (tag == "header" and not article):
             return True
+        if not attrs:
+            return False
         if any(name == "hidden" for name, _ in attrs):
             return True
         judged = ("class", "role") if tag in ANCHOR_TAGS else ("class", "id", "role")
