@@ -179,6 +179,23 @@ def test_mix_comes_near_its_targets(spark):
     assert all(taken.get(r["row"], 0) <= 2 * r["size"] for r in rows)
 
 
+def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
+    sizes = spark.createDataFrame(
+        [("a", False, 60000), ("b", False, 30000), ("c", False, 20000), ("d", False, 3), ("", True, 9000)],
+        "source string, no_source boolean, size long",
+    )
+    targets = mixing.source_targets(sizes)
+    share = {(r.source, r.no_source): r.target for r in targets.collect()}
+    slots = sorted(mixing.schedule(targets, 16).collect(), key=lambda r: r.slot)
+    turns = Counter()
+    for n, slot in enumerate(slots, 1):
+        key = (slot.source, slot.no_source)
+        assert slot.turn == turns[key]
+        turns[key] += 1
+        assert all(abs(turns[k] - n * t / sum(share.values())) < 5 for k, t in share.items())
+    assert turns.keys() == share.keys()
+
+
 def test_small_sources_reach_their_targets_and_are_spread(spark):
     rng = random.Random(8)
     sizes = {"large": 9000, "other": 7000} | {f"tiny{i}": 40 for i in range(6)} | {"small": 130}
