@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,25 @@ def test_expirable_snapshots_match_a_plain_walk(spark, seed):
     assert sorted(r.commit_id for r in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("circles", [False, True])
+def test_merge_plan_matches_a_plain_walk(spark, tmp_path, circles):
+    rng = random.Random(9)
+    refs = ["main", "main", "dev", "fix"]
+    rows = []
+    for i in range(1, 71):
+        parent = None if i == 1 else rng.choice([i - 1, i - 1, max(1, i - rng.randint(1, 12)), 999 if i % 9 == 0 else i - 1])
+        if circles and i in (1, 20):
+            parent = {1: 6, 20: 20}[i]
+        rows.append((i, parent, rng.choice(refs), START, rng.choice(["hot", "hot", "a", "b"]), "append", i * 10, 1))
+    commits = spark.createDataFrame(rows + rows[:5], COMMITS)
+    commits.write.parquet(str(tmp_path / "commits"))
+    duck = duckdb.connect()
+    duck.sql(f"CREATE VIEW catalog_commits AS SELECT * FROM '{tmp_path}/commits/*.parquet'")
+    found = catalog.merge_plan(commits)
+    assert 0 < found.filter("conflict").count() < found.count()
+    assert_same(found, duck, catalog.BRANCH_MERGE_PLAN_SQL)
+
+
 def test_running_sum(spark):
     rng = random.Random(1)
     values = [(rng.randint(0, 20), i, rng.randint(-5, 5)) for i in range(500)]
