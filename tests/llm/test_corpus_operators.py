@@ -281,20 +281,35 @@ def test_language_model(spark, texts):
         want = sum(math.log10((counts[w] + 1) / size) for w in tokens[row.id])
         assert math.isclose(row.base_score, want, rel_tol=1e-9)
         assert row.n_known == sum(counts[w] > 0 for w in tokens[row.id]) and row.score < 0
-    # After any context, the classes' chances add up to 1.
-    assert np.allclose((10.0**model.chances).sum(1), 1)
+    # After any context, the answers' chances add up to 1.
+    for softmax, chances in zip(language_model.SOFTMAXES, model.chances, strict=True):
+        assert np.allclose((10.0**chances).reshape(softmax.contexts, softmax.answers).sum(1), 1, atol=1e-5)
+
+
+def test_language_model_tells_words_by_the_words_before(spark):
+    # Made-up texts: each animal has a sound of its own, and all sounds end alike and are equally frequent.
+    pairs = [("cat", "purring"), ("dog", "barking"), ("cow", "mooing"), ("owl", "hooting")]
+    sounds = {language_model.word_group(sound.encode()) for _, sound in pairs}
+    assert len(sounds) > 1 and len({language_model.word_class(s.encode()) for _, s in pairs}) == 1
+    model = language_model.fit(spark.createDataFrame([(f"{a} {s}",) for a, s in pairs * 50], "text string"))
+    rows = [(i * 4 + j, f"{a} {s}") for i, (a, _) in enumerate(pairs) for j, (_, s) in enumerate(pairs)]
+    found = {r.id: r.score for r in language_model.score(spark.createDataFrame(rows, "id long, text string"), model).collect()}
+    right = [found[i * 5] for i in range(4)]
+    group = [language_model.word_group(s.encode()) for _, s in pairs]
+    wrong = [found[i * 4 + j] for i in range(4) for j in range(4) if group[i] != group[j]]
+    assert min(right) > max(wrong)
 
 
 def test_class_weights_get_at_least_twelve_updates(spark, monkeypatch):
     summed, updates = language_model._summed, []
 
-    def counted(following, weights):
-        updates.extend([] if weights is None else [1])
-        return summed(following, weights)
+    def counted(softmax, rows, weights):
+        updates.extend([] if weights is None else [softmax.answers])
+        return summed(softmax, rows, weights)
 
     monkeypatch.setattr(language_model, "_summed", counted)
     language_model.fit(spark.createDataFrame([("one two three",)], "text string"))
-    assert len(updates) >= 12
+    assert all(updates.count(softmax.answers) >= 12 for softmax in language_model.SOFTMAXES)
 
 
 def test_near_vectors_match_brute_force(spark):
