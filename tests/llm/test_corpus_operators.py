@@ -247,6 +247,16 @@ def test_contexts_reveal_identifiers_without_a_known_form(spark):
     assert not rows[13].found and not rows[14].known
 
 
+def test_assigned_secrets_are_found_and_teach_their_context(spark):
+    # Made-up secrets. The last two texts hold such a word without assigning it to anything.
+    secret = "9c8b45435718dcc700c1"
+    docs = [f'so the token = "{secret}{i:02d}" of' for i in range(9)] + [f"API_KEY:{secret}", f"bakery {secret}", f"a commit {secret} b"]
+    rows = {r.id: r for r in personal_data.find_personal_data(frame(spark, docs)).collect()}
+    assert all([(s.kind, s.start, s.end) for s in rows[i].found] == [("secret", 16, 38)] for i in range(9))
+    assert [(s.kind, s.start) for s in rows[9].found] == [("secret", 8)]
+    assert not rows[10].found and not rows[11].found and not rows[0].known
+
+
 def test_main_text_of_a_page():
     page = """<head><title>T</title><script>var t="</p>";</script><body class=sidebar><nav><a>Home</a></nav>
     <div class="ad banner">Buy</div><article><h1>A &amp; B</h1><p>First  long

@@ -1,7 +1,7 @@
 """Finding personal data: patterns of form, and contexts learned from what they match.
 
-E-mail and IP addresses, card and phone numbers are found by their form. They seed a graph
-of identifiers and the words around them. A context whose identifiers are nearly all known
+E-mail and IP addresses, card and phone numbers are found by their form, and secrets by the
+name that they are assigned to. They seed a graph of identifiers and the words around them. A context whose identifiers are nearly all known
 is trusted, an identifier in trusted contexts becomes known in turn, and after a few rounds
 the trusted contexts point out identifiers that no form describes.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.frames import saved, table
 
 # In the order in which spans with one start are listed.
-KINDS = ("email", "ip", "card", "phone", "identifier")
+KINDS = ("email", "ip", "card", "phone", "secret", "identifier")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,6 +31,9 @@ DIGIT = re.compile(r"[0-9]")
 # Words of 8 characters or more with a digit near their start.
 IDENTIFIER = re.compile(r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]{0,16}[0-9])[0-9A-Za-z_-]{8,}")
 LEAST_DIGITS = 4
+# What stands before an identifier that is assigned to the name of a secret.
+SECRET_NAME = re.compile(r"(?:(?<![^\W_])(?:(?:api|access|secret)[ _-]?)?key|passwd|password|secret|token)[\"']? ?[:=] ?[\"']?\Z", re.IGNORECASE)
+LAST_WORD = re.compile(r"\w+\W*\Z")
 CONTEXT_CHARS = 60
 
 ROUNDS = 3
@@ -81,8 +84,8 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _unknown_spans(text: str, known: list[Span]) -> list[Span]:
-    """Words that look like identifiers and overlap no known span."""
+def _other_spans(text: str, known: list[Span]) -> list[Span]:
+    """Words that look like identifiers and overlap no known span; assigned secrets are told apart."""
     if not DIGIT.search(text):
         return []
     taken = sorted((start, end) for _, start, end in known)
@@ -92,16 +95,19 @@ def _unknown_spans(text: str, known: list[Span]) -> list[Span]:
             i += 1
         free = i == len(taken) or taken[i][0] >= match.end()
         if free and len(_digits(match[0])) >= LEAST_DIGITS:
-            found.append(("identifier", *match.span()))
+            named = SECRET_NAME.search(text, max(0, match.start() - CONTEXT_CHARS), match.start())
+            found.append(("secret" if named else "identifier", *match.span()))
     return found
 
 
 def _contexts(text: str, start: int, end: int) -> list[str]:
-    """The two words before a span, and the words on both sides of it, as far as there are any."""
-    before = text[max(0, start - CONTEXT_CHARS) : start].lower().split()[-2:]
+    """The two words before a span, the words on both sides of it, and the last word if marks follow it."""
+    near = text[max(0, start - CONTEXT_CHARS) : start].lower()
+    before, last = near.split()[-2:], LAST_WORD.search(near)
     after = text[end : end + CONTEXT_CHARS].lower().split()[:1]
     contexts = [f"{before[0]} {before[1]} _"] if len(before) == 2 else []
-    return contexts + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+    contexts += [f"{before[-1]} _ {after[0]}"] if before and after else []
+    return contexts + ([" ".join([*last[0].split(), "_"])] if last and len(last[0].split()) > 1 else [])
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +120,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 [
                     # Only a hash of the identifier leaves the task.
                     (kind, start, end, blake2b(text[start:end].encode(), digest_size=8).hexdigest(), _contexts(text, start, end))
-                    for kind, start, end in spans + _unknown_spans(text, spans)
+                    for kind, start, end in spans + _other_spans(text, spans)
                 ]
             )
         yield batch.assign(known=known, places=places)
@@ -143,7 +149,7 @@ def trusted_contexts(places: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, known, found`` for each document: spans by form, and those that contexts add.
+    """``id, known, found`` for each document: spans by form, and secrets and identifiers that names and contexts add.
 
     Spans are ``kind, start, end`` in code points, the end exclusive, ordered by start. Null
     and empty texts have none. Repeated rows are documents of their own.
@@ -157,10 +163,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     read = saved(read.withColumn("row", F.monotonically_increasing_id()), "spans")
     places = read.select("row", F.explode("places").alias("place")).select("row", "place.*")
     places = places.withColumn("seed", F.col("kind") != "identifier").withColumn("context", F.explode("contexts"))
-    added = places.filter(~F.col("seed")).join(trusted_contexts(places), "context", "left_semi")
-    added = added.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("added"))
-    found = F.transform("added", lambda s: F.struct(F.lit("identifier").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return read.join(added, "row", "left").select("id", "known", F.coalesce(found, F.array()).alias("found"))
+    added = places.filter(F.col("kind") == "identifier").join(trusted_contexts(places), "context", "left_semi")
+    added = added.groupBy("row").agg(F.collect_set(F.struct("start", "end", "kind")).alias("added"))
+    secrets = F.transform(F.filter("places", lambda p: p["kind"] == "secret"), lambda p: F.struct(p["start"], p["end"], p["kind"]))
+    found = F.array_sort(F.concat(secrets, F.coalesce("added", F.array())))
+    found = F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return read.join(added, "row", "left").select("id", "known", found.alias("found"))
 
 
 def _listed(spans: Column) -> Column:
@@ -181,7 +189,7 @@ def mark_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kinds = F.transform("known", lambda s: s["kind"])
     counts = [
-        (F.size("known") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS[:-1]
+        (F.size("known") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]
     ]
     return spans.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(merged).alias("spans")
