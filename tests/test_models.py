@@ -15,7 +15,10 @@ def test_fare_model_generalizes_and_flags_absurd_fares(spark, sf_dir):
     train, held = trips.randomSplit([0.8, 0.2], seed=7)
     fitted = models.fit_fare_model(train)
     scored = models.score_fares(held, fitted)
-    ordinary = models._trainable(models._with_basic_features(scored))
+    ordinary = models._with_basic_features(scored).filter(
+        "RatecodeID = 1 AND fare_amount > 0 AND fare_amount < 1000 AND trip_distance > 0 AND trip_distance < 200"
+        " AND duration_min BETWEEN 1 AND 240"
+    )
     stats = ordinary.agg(
         F.avg(F.abs("fare_residual")).alias("mae"),
         F.avg("fare_amount").alias("mean_fare"),
@@ -42,6 +45,30 @@ def test_fare_model_generalizes_and_flags_absurd_fares(spark, sf_dir):
     assert flags == [True, False]
 
 
+def test_absurd_trips_hardly_move_the_meter(spark):
+    # Made-up trips: $3 a mile and $1 a minute, and one in ten with an absurd distance or fare.
+    start = dt.datetime(2025, 3, 3)
+    rows = []
+    for i in range(2000):
+        miles, minutes = 1.0 + i % 17, 5 + i % 23
+        fare = 3.0 * miles + minutes
+        if i % 20 == 0:
+            miles = 50_000.0
+        elif i % 20 == 10:
+            fare = 9_000.0
+        at = start + dt.timedelta(minutes=37 * i)
+        rows.append((at, at + dt.timedelta(minutes=minutes), miles, 1, 1 + i % 3, 1 + i % 4, fare))
+    trips = spark.createDataFrame(
+        rows,
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
+        "RatecodeID bigint, PULocationID int, DOLocationID int, fare_amount double",
+    )
+    scored = models.flag_fare_outliers(trips)
+    absurd = F.col("trip_distance").eqNullSafe(50_000.0) | (F.col("fare_amount") == 9_000.0)
+    assert scored.filter(absurd & ~F.col("is_outlier")).count() == 0
+    assert scored.filter(~absurd).agg(F.max(F.abs("fare_residual"))).first()[0] < 0.5
+
+
 def test_every_trip_keeps_its_row(spark, sf_dir):
     trips = lake.trips(spark, sf_dir)
     out = models.fare_outlier_model(spark, sf_dir)

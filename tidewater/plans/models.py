@@ -1,11 +1,12 @@
 """Models over loaded trips: expected fares with outlier flags, and a demand forecast.
 
-Both train in one or two distributed passes:
+Both train in a few distributed passes:
 
-- the fare model is a linear regression solved by the normal equations
-  (``solver="normal"``), i.e. one aggregation of X'X over ordinary metered
-  trips (standard rate code, plausible fare, distance and duration), with
-  zones entered through per-zone rates learned by a group-by (no 265-wide
+- the fare model is a linear regression on all trips with a positive fare,
+  solved by the normal equations (``solver="normal"``), i.e. one aggregation
+  of X'X a fit. Trips far off the last fit weigh less in the next, so absurd
+  distances and fares hardly count, without limits that rule trips out.
+  Zones enter through per-zone rates learned by a group-by (no 265-wide
   one-hot vectors); each rate code then charges a multiple of that fare or
   a flat one, learned from medians over all its trips;
 - the forecast is a seasonal profile: mean pickups per zone and hour of
@@ -31,17 +32,14 @@ from tidewater.sources import lake
 FARE_FEATURES = ["trip_distance", "duration_min", "pu_rate", "do_rate", "hour_sin", "hour_cos", "weekend"]
 
 
-def _trainable(trips: DataFrame) -> DataFrame:
-    """Rows that describe an ordinary metered trip: sane distance, duration and fare."""
-    return trips.filter(
-        (F.col("fare_amount") > 0)
-        & (F.col("fare_amount") < 1000)
-        & (F.col("trip_distance") > 0)
-        & (F.col("trip_distance") < 200)
-        & (F.col("duration_min") >= 1)
-        & (F.col("duration_min") <= 240)
-        & F.col("RatecodeID").eqNullSafe(F.lit(1))
-    )
+# Fits of the meter after the first, each weighing trips by their distance from the last.
+REFITS = 4
+
+
+def _charged(trips: DataFrame) -> DataFrame:
+    """Trips to learn from: a positive fare, and a distance and a duration of any size."""
+    known = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("fare_amount", "trip_distance", "duration_min")]
+    return trips.filter(known[0] & known[1] & known[2] & (F.col("fare_amount") > 0))
 
 
 def _with_basic_features(trips: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def _with_basic_features(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FareModel:
-    """A meter learned from ordinary trips, and how each rate code charges."""
+    """A meter learned from all charged trips, and how each rate code charges."""
 
     meter: LinearRegressionModel
     pickup_rates: DataFrame
@@ -67,25 +65,52 @@ class FareModel:
     overall_rate: float
     rate_codes: DataFrame
 
-    def metered(self, trips: DataFrame) -> DataFrame:
-        """``trips`` with basic features, plus ``metered``: the fare by the meter."""
+    def with_rates(self, trips: DataFrame) -> DataFrame:
+        """``trips`` plus the fares per mile of their zones, or of all trips where a zone has none."""
         featured = trips.join(
             bounded_broadcast(self.pickup_rates.withColumnRenamed("_zone", "PULocationID")), "PULocationID", "left"
         ).join(bounded_broadcast(self.dropoff_rates.withColumnRenamed("_zone", "DOLocationID")), "DOLocationID", "left")
         overall = F.lit(self.overall_rate)
-        featured = featured.withColumns({c: F.coalesce(c, overall) for c in ("pu_rate", "do_rate")})
+        return featured.withColumns({c: F.coalesce(c, overall) for c in ("pu_rate", "do_rate")})
+
+    def metered(self, trips: DataFrame) -> DataFrame:
+        """``trips`` with basic features, plus ``metered``: the fare by the meter."""
         assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
-        scored = self.meter.transform(assembler.transform(featured))
+        scored = self.meter.transform(assembler.transform(self.with_rates(trips)))
         return scored.withColumnRenamed("prediction", "metered").drop("features")
 
 
 def _zone_totals(train: DataFrame, col: str) -> DataFrame:
     """Fares and miles by zone; computed once, since every later pass joins their ratio."""
     return train.groupBy(F.col(col).alias("_zone")).agg(
-        F.sum("fare_amount").alias("fares"), F.sum("trip_distance").alias("miles")
+        F.sum(F.col("fare_amount") * F.col("size_weight")).alias("fares"), F.sum(F.col("trip_distance") * F.col("size_weight")).alias("miles")
     ).checkpoint()
 
 
+def _with_size_weights(trips: DataFrame) -> DataFrame:
+    """``trips`` plus ``size_weight``: near 1 for usual sizes, and so small for absurd ones that they can't sway a sum."""
+    sizes = ["fare_amount", "trip_distance", "duration_min"]
+    middles = trips.agg(*[F.percentile_approx(F.abs(c), 0.5, 10_000).alias(c) for c in sizes]).first()
+    excess = sum((F.pow(F.col(c) / F.lit(10.0 * (middles[c] or 1.0)), 2) for c in sizes), F.lit(1.0))
+    return trips.withColumn("size_weight", 1 / excess)
+
+
+def _fit_meter(featured: DataFrame) -> LinearRegressionModel:
+    """Reweighted least squares: after each fit, a trip weighs less the further its fare is from it."""
+    assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="skip")
+    rows = assembler.transform(featured).select("features", "fare_amount", "size_weight").checkpoint()
+    line = LinearRegression(featuresCol="features", labelCol="fare_amount", weightCol="weight", solver="normal", regParam=0.0)
+    meter = line.fit(rows.withColumn("weight", F.col("size_weight")))
+    for _ in range(REFITS):
+        off = F.abs(F.col("fare_amount") - F.col("prediction"))
+        fitted = meter.transform(rows)
+        middle = fitted.agg(F.percentile_approx(off, 0.5, 10_000)).first()[0]
+        # Not below a cent, so that fares that fit exactly don't outweigh all others.
+        near = 1 / (1 + F.pow(off / F.lit(max(3 * 1.4826 * middle, 0.01)), 2))
+        meter = line.fit(fitted.withColumn("weight", F.col("size_weight") * near).drop("prediction"))
+    return meter
+
+
 def _rate_code() -> Column:
     return F.coalesce("RatecodeID", F.lit(-1)).alias("_code")
 
@@ -119,20 +144,16 @@ def _rate_codes(metered: DataFrame) -> DataFrame:
 
 
 def fit_fare_model(trips: DataFrame) -> FareModel:
-    """Learn the meter from ordinary trips, then every rate code's fares from all its trips."""
+    """Learn the meter from all trips with a positive fare, then how each rate code charges."""
     ensure_checkpoint_dir(trips.sparkSession)
     base = _with_basic_features(trips)
-    train = _trainable(base)
+    train = _with_size_weights(_charged(base))
     pickups, dropoffs = _zone_totals(train, "PULocationID"), _zone_totals(train, "DOLocationID")
-    overall = pickups.agg(F.sum("fares") / F.sum("miles")).first()[0]
-    rate = F.col("fares") / F.col("miles")
+    overall = pickups.agg(F.when(F.sum("miles") > 0, F.sum("fares") / F.sum("miles"))).first()[0] or 0.0
+    rate = F.when(F.col("miles") > 0, F.col("fares") / F.col("miles"))
     pu, do = pickups.select("_zone", rate.alias("pu_rate")), dropoffs.select("_zone", rate.alias("do_rate"))
-    featured = train.join(bounded_broadcast(pu.withColumnRenamed("_zone", "PULocationID")), "PULocationID").join(
-        bounded_broadcast(do.withColumnRenamed("_zone", "DOLocationID")), "DOLocationID"
-    )
-    assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="skip")
-    meter = LinearRegression(featuresCol="features", labelCol="fare_amount", solver="normal", regParam=0.0)
-    fitted = FareModel(meter.fit(assembler.transform(featured)), pu, do, overall, None)
+    fitted = FareModel(None, pu, do, overall, None)
+    fitted = replace(fitted, meter=_fit_meter(fitted.with_rates(train)))
     return replace(fitted, rate_codes=_rate_codes(fitted.metered(base)))
 
 
@@ -146,8 +167,8 @@ def flag_fare_outliers(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
     flagged when its score exceeds 1. Trips the model cannot describe
     (missing distance or times) keep null expectations and are not flagged.
     """
-    if _trainable(_with_basic_features(trips)).isEmpty():
-        # Nothing ordinary to learn from: every trip keeps a null expectation.
+    if _charged(_with_basic_features(trips)).isEmpty():
+        # Nothing to learn from: every trip keeps a null expectation.
         return trips.select(
             *trips.columns,
             F.lit(None).cast("double").alias("expected_fare"),
