@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tidewater.operators import commit_graph
 from tidewater.operators.asof import with_latest
 from tidewater.operators.ranking import running_sum
 from tidewater.plans import catalog
@@ -70,6 +71,12 @@ def test_merge_plan_matches_a_plain_walk(spark, tmp_path, circles):
     assert_same(found, duck, catalog.BRANCH_MERGE_PLAN_SQL)
 
 
+def test_size_estimates_do_not_square_with_each_round(spark):
+    chain = spark.createDataFrame([(i, i - 1 or None) for i in range(1, 21)], "commit_id long, parent_id long")
+    for result in (commit_graph.tree_numbers(chain, chain), commit_graph.depth_and_root(chain)):
+        assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+
+
 def test_running_sum(spark):
     rng = random.Random(1)
     values = [(rng.randint(0, 20), i, rng.randint(-5, 5)) for i in range(500)]

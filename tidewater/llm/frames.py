@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import scratch_dir
+from tidewater.session import saved as saved
 
 # Distributed running totals cut each group into this many ranges.
 RANGES = 4096
@@ -15,18 +15,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Cuts the lineage: later steps, and recomputation after a lost executor, start
-    from the files instead of from the corpus.
-    """
-    spark = df.sparkSession
-    path = f"{scratch_dir(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def discard(df: DataFrame) -> None:
     """Delete the files behind a frame that ``saved`` returned, once nothing reads it any more."""
     for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()[:1]}:
