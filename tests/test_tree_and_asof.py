@@ -77,6 +77,13 @@ def test_size_estimates_do_not_square_with_each_round(spark):
         assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
 
 
+def test_expirable_snapshots_keep_a_small_size_estimate(spark):
+    rows = [(i, i - 1 or None, "main", START + dt.timedelta(days=i), "a", "append", i, 1) for i in range(1, 13)]
+    found = catalog.expirable(spark.createDataFrame(rows, COMMITS))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 200
+    assert sorted(r.commit_id for r in found.collect()) == list(range(1, 7))
+
+
 def test_running_sum(spark):
     rng = random.Random(1)
     values = [(rng.randint(0, 20), i, rng.randint(-5, 5)) for i in range(500)]

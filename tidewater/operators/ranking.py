@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, saved
 
 
 def sequence_within(
@@ -70,9 +70,8 @@ def running_sum(df: DataFrame, order: list[Column], value: str, out: str) -> Dat
     The rows are cut into ranges that are summed in parallel; one total per range is then
     added up. Within a group of adjacent rows, differences of ``out`` are the group's own sums.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = saved(df.repartitionByRange(n, *order).withColumn("_task", F.spark_partition_id()), "sums")
     before = (Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_task").agg(F.sum(value).alias("_total"))
     # One row per range, so a single window over all of them is small.
