@@ -33,8 +33,8 @@ TILE_WORDS = 2000
 # Counters are handed on when they hold this many entries.
 HELD = 500_000
 
-# Runs of ASCII and Latin-1 letters, as bytes of Latin-1; other characters become "?".
-RUN = re.compile(rb"[a-z\xc0-\xff]+")
+# Long enough runs of ASCII and Latin-1 letters, as bytes of Latin-1; other characters become "?".
+RUN = re.compile(rb"[a-z\xc0-\xff]{%d,}" % LEAST_LETTERS)
 END = b"$"
 
 
@@ -46,7 +46,7 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for text in batch["text"]:
-            found.update(w for w in RUN.findall(text.encode("latin-1", "replace").lower()) if len(w) >= LEAST_LETTERS)
+            found.update(RUN.findall(text.encode("latin-1", "replace").lower()))
             if len(found) > HELD:
                 yield counted()
                 found.clear()
@@ -167,26 +167,29 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     words = np.array([w.encode("latin-1") for w in rows["word"]], "S")
     keys, tiles, longer = (rows[c].to_numpy() for c in ("key", "tile", "longer"))
     heads, tails = _ends(words, np.char.str_len(words))
+    # How many rows with the same key follow each row.
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])]))
+    ends = np.append(starts[1:], len(rows))
+    following = np.repeat(ends, ends - starts) - np.arange(len(rows)) - 1
     lefts, rights = [], []
-    at, step = np.arange(len(rows)), 1
+    at, step = np.flatnonzero(following), 1
     while len(at):
         # Each row meets the one ``step`` further on, as long as that has the same key.
-        at = at[at + step < len(rows)]
         to = at + step
-        same = (keys[at] == keys[to]) & (tiles[at] == tiles[to])
-        at, to = at[same], to[same]
         # One letter leaves the first or the last three letters as they are.
         close = ((heads[at] == heads[to]) | (tails[at] == tails[to])) & ~(longer[at] & longer[to])
         lefts.append(at[close])
         rights.append(to[close])
         step += 1
+        at = at[following[at] >= step]
     left, right = np.concatenate([*lefts, at]), np.concatenate([*rights, at])
     swap = np.char.str_len(words[left]) > np.char.str_len(words[right])
     left, right = np.where(swap, right, left), np.where(swap, left, right)
     near = one_letter_apart(words[left], words[right])
     left, right = left[near], right[near]
-    here, there = rows.iloc[np.concatenate([left, right])], rows.iloc[np.concatenate([right, left])]
-    return pd.DataFrame({"word": here["word"].to_numpy(), "near": there["word"].to_numpy(), "near_n": there["n"].to_numpy()})
+    here, there = np.concatenate([left, right]), np.concatenate([right, left])
+    texts, counts = rows["word"].to_numpy(), rows["n"].to_numpy()
+    return pd.DataFrame({"word": texts[here], "near": texts[there], "near_n": counts[there]})
 
 
 def _near_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
