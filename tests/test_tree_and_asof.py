@@ -115,3 +115,12 @@ def test_catalog_jobs_match_sql(spark, duck_for_folder, folder):
     path, duck = duck_for_folder(folder)
     assert_same(catalog.expirable_snapshots(spark, path), duck, catalog.EXPIRABLE_SNAPSHOTS_SQL)
     assert_same(catalog.snapshot_at_landing(spark, path), duck, catalog.SNAPSHOT_AT_LANDING_SQL)
+
+
+def test_running_sums_start_with_a_new_size_estimate(spark):
+    rows = spark.range(3)
+    for _ in range(5):
+        rows = rows.join(rows.select("id"), "id")
+    summed = running_sum(rows, [F.col("id")], "id", "before")
+    assert summed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 60
+    assert sorted(r.before for r in summed.collect()) == [0, 0, 1]
