@@ -95,6 +95,19 @@ def test_clustered_files_can_be_skipped(spark, trips, warehouse):
     assert sum(held) / len(held) <= 0.25
 
 
+def test_every_file_has_a_task_of_its_own(spark, trips, warehouse):
+    """Files of one task are named alike up to the task's number."""
+    ensure_namespace(spark, "shape")
+    replace_table(trips.repartition(30), "shape.dealt", warehouse)
+    for rewrite in (
+        lambda: rewrites.compact_table(spark, "shape.dealt", tf.file_month(), warehouse),
+        lambda: rewrites.cluster_table(spark, "shape.dealt", "PULocationID", tf.PICKUP, warehouse),
+    ):
+        rewrite()
+        files = [os.path.basename(f) for f in data_files(table_location(spark, "shape.dealt"))]
+        assert len({f.split("-")[1] for f in files}) == len(files) > 1
+
+
 CHANGES = "id int, note string, month string, change string, copies long"
 
 

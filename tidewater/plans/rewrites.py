@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import footers as ff
@@ -30,7 +30,8 @@ from tidewater.sources.tables import (
 )
 
 MIB = 1 << 20
-TARGET_FILE_BYTES = 256 * MIB
+# A file is written by one task, so this also bounds what a task reads and sorts.
+TARGET_FILE_BYTES = 64 * MIB
 
 
 def _ensure_namespace_of(spark: SparkSession, table: str) -> None:
@@ -127,17 +128,18 @@ def compact_table(
     )
     plan = before.withColumn(
         "parts", F.greatest(F.lit(1), F.least("files_before", F.floor(F.col("bytes") / target_bytes))).cast("int")
-    ).checkpoint()
+    ).withColumn("first_task", F.sum("parts").over(Window.orderBy("group")) - F.col("parts")).checkpoint()
     row_hash = F.xxhash64(*[F.col(quote_ident(c)) for c in columns], F.monotonically_increasing_id())
     dealt = (
         old.select(*[F.col(quote_ident(c)) for c in columns], group.alias("_group"))
-        .join(plan.select(F.col("group").alias("_group"), "parts"), "_group")
+        .join(F.broadcast(plan.select(F.col("group").alias("_group"), "parts", "first_task")), "_group")
         .withColumn("_part", F.pmod(row_hash, F.col("parts")))
-        .drop("parts")
     )
     path = version_folder(warehouse, *split_name(table))
     tasks = max(1, plan.agg(F.sum("parts")).first()[0] or 0)
-    files = dealt.repartition(tasks, "_group", "_part").sortWithinPartitions("_group", "_part")
+    # One task per file; by hash, some tasks would get several files and others none.
+    task = (F.col("first_task") + F.col("_part")).cast("int")
+    files = dealt.repartitionById(tasks, task).drop("parts", "first_task").sortWithinPartitions("_group", "_part")
     files.write.partitionBy("_group", "_part").parquet(path)
     new = spark.read.option("basePath", path).schema(files.schema).parquet(path)
     if fingerprint(new.select(columns)) != fingerprint(read_table(spark, table)):
