@@ -188,9 +188,9 @@ def cluster_table(
     sliced = old.withColumn("_slice", cell(place, F.array(*map(F.lit, slices)).cast("array<double>")))
     cuts = sliced.groupBy("_slice").agg(F.percentile_approx(moment, shares, 10_000).alias("_cuts"))
     inner = F.when(moment.isNull(), 0).otherwise(cell(moment, F.col("_cuts")))
-    dealt = sliced.join(cuts, "_slice").withColumn("_cell", F.col("_slice") * side + inner).select(*columns, "_cell")
+    dealt = sliced.join(F.broadcast(cuts), "_slice").withColumn("_cell", F.col("_slice") * side + inner).select(*columns, "_cell")
     path = version_folder(warehouse, *split_name(table))
-    dealt.repartition(side * side, "_cell").sortWithinPartitions("_cell", second).write.partitionBy("_cell").parquet(path)
+    dealt.repartitionById(side * side, "_cell").sortWithinPartitions("_cell", second).write.partitionBy("_cell").parquet(path)
     new = spark.read.option("basePath", path).schema(dealt.schema).parquet(path)
     if fingerprint(new.select(columns)) != fingerprint(old):
         raise RuntimeError(f"clustered rows differ from {table}, which keeps its old files")
