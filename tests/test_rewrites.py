@@ -149,6 +149,19 @@ def test_removing_rows_that_are_not_there_changes_nothing(spark, monthly):
     assert rewrites.apply_row_changes(spark, "shape.monthly", changes.limit(0), "month", F.col("month"), monthly) == []
 
 
+def test_changes_are_computed_once(spark, monthly):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def month(value):
+        seen.add(1)
+        return value
+
+    changes = spark.createDataFrame([(2, "b", "2025-01", "removed", 1), (7, "g", "2025-02", "added", 1)], CHANGES)
+    rewrites.apply_row_changes(spark, "shape.monthly", changes, "month", month("month"), monthly)
+    assert seen.value == 2
+
+
 def test_location_of_a_compacted_table_is_its_folder(spark, warehouse):
     ensure_namespace(spark, "shape")
     replace_table(spark.range(3), "shape.small", warehouse)

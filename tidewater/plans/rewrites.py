@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import footers as ff
 from tidewater.functions import trips as tf
 from tidewater.plans.loads import require_one_schema
+from tidewater.session import saved
 from tidewater.sources.files import read_footers, root_path, storage_opener, zone_path
 from tidewater.sources.tables import (
     ensure_namespace,
@@ -222,6 +223,8 @@ def apply_row_changes(
     columns = [c for c in current.columns if c != partition]
     signed = F.when(F.col("change") == "removed", -F.col("copies")).otherwise(F.col("copies"))
     edits = changes.select(*map(quote_ident, columns), of_row.alias(partition), signed.cast("long").alias("_copies"))
+    # Read twice below; a comparison of two versions is costly to run again.
+    edits = saved(edits, "row-changes")
     concerned = [r[0] for r in edits.select(partition).distinct().collect()]
     if not concerned:
         return []
