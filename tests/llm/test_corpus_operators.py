@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -131,6 +132,35 @@ def test_variants_around_the_threshold_match_full_comparison(spark):
     assert components == dict(enumerate(smallest))
 
 
+def test_packing_holds_the_ids_of_one_window(monkeypatch):
+    held, most = 0, 0
+
+    class Ids(bytes):
+        def __init__(self, *_):
+            nonlocal held, most
+            held += 1
+            most = max(most, held)
+
+        def __del__(self):
+            nonlocal held
+            held -= 1
+
+    monkeypatch.setattr(packing, "WINDOW_TOKENS", 100)
+    pieces = ((i, 0, 0, Ids(4)) for i in range(1000))
+    assert sum(batch.num_rows for batch in packing._place(pieces, 10, 0)) == 1000
+    assert most <= 102
+
+
+def test_words_are_dropped_before_packing_again(spark, texts):
+    def kept(batches):
+        packing._word_ids(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+        list(packing._repacker(100)(batches))
+        yield pa.RecordBatch.from_pydict({"n": [packing._word_ids.cache_info().currsize]})
+
+    rows = spark.createDataFrame([], packing.SCHEMA).repartition(1)
+    assert [r.n for r in rows.mapInArrow(kept, "n long").collect()] == [0]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(2)
     lengths = [rng.randint(1, 100) for _ in range(400)]

@@ -192,6 +192,8 @@ def _place(pieces: Iterable[tuple], length: int, first: int) -> Iterator[pa.Reco
                 names=["id", "piece", "start", "length", "ids", "sequence_id", "offset", "is_open"],
             )
         first += len(filled)
+        # Else these ids stay in memory while the next window is gathered.
+        del window, keys, pieces, starts, ids
 
 
 def _packer(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -204,6 +206,8 @@ def _packer(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]]
 
 def _repacker(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker may have tokenized before; its words would take more memory than the pieces do.
+        _word_ids.cache_clear()
         pieces = (piece for batch in batches for piece in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4)), strict=True))
         # These numbers lie above all of the first pass.
         return _place(pieces, length, (1 << 62) + (TaskContext.get().partitionId() << 40))
