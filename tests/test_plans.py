@@ -68,3 +68,11 @@ def test_history_numbering_has_no_row_number_window(spark, sf_dir):
     # Rows are numbered from per-task offsets; the only window sums per-task counts.
     assert "row_number" not in plan
     assert "Window [" in plan and "sum(_cnt" in plan
+
+
+def test_trips_are_not_grouped_before_repeats_are_together(spark, sf_dir):
+    for job in (trip_reports.dedupe_trips,):
+        lines = plan_of(job(spark, sf_dir)).splitlines()
+        dealt = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert any("HashAggregate" in line for line in lines[:dealt])
+        assert not any("Aggregate" in line for line in lines[dealt:])

@@ -518,6 +518,15 @@ WHERE abs(diff) > 0.005 GROUP BY 1
 # Per-file profiles
 
 
+def _repeats_together(trips: DataFrame) -> DataFrame:
+    """The trips dealt by all columns, so that exact repeats are in one task.
+
+    Nearly all rows differ. Grouped before they are dealt, they would fill the memory of the
+    tasks that read them, and hardly become fewer.
+    """
+    return trips.repartition(*trips.columns)
+
+
 def file_profile(trips: DataFrame) -> DataFrame:
     """Rows, distinct rows and pickup range per source file.
 
@@ -579,7 +588,7 @@ COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Exact repeats removed; every column compared, nulls equal to nulls."""
-    return trips.distinct()
+    return _repeats_together(trips).distinct()
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
