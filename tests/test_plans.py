@@ -71,7 +71,7 @@ def test_history_numbering_has_no_row_number_window(spark, sf_dir):
 
 
 def test_trips_are_not_grouped_before_repeats_are_together(spark, sf_dir):
-    for job in (trip_reports.dedupe_trips,):
+    for job in (trip_reports.dedupe_trips, trip_reports.trips_per_file):
         lines = plan_of(job(spark, sf_dir)).splitlines()
         dealt = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
         assert any("HashAggregate" in line for line in lines[:dealt])

@@ -535,7 +535,7 @@ def file_profile(trips: DataFrame) -> DataFrame:
     the per-file totals are then summed from those groups.
     """
     cols = trips.columns
-    per_row = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = _repeats_together(trips).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("source_key").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
