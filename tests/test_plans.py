@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tidewater.plans import catalog, sketches, storage, trip_reports
+from pyspark.sql import DataFrameWriter
+
+from tidewater.plans import catalog, loads, sketches, storage, trip_reports
+from tidewater.sources import lake
 
 
 def plan_of(df) -> str:
@@ -76,3 +79,13 @@ def test_trips_are_not_grouped_before_repeats_are_together(spark, sf_dir):
         dealt = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
         assert any("HashAggregate" in line for line in lines[:dealt])
         assert not any("Aggregate" in line for line in lines[dealt:])
+
+
+def test_quarantine_is_written_without_sorting(spark, sf_dir, warehouse, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a partitioned write sorts each task's rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    trips = lake.trips(spark, sf_dir)
+    held = loads.split_valid_rows(trips, "plain.clean", "plain.held", warehouse).count()
+    assert 0 < held < trips.count()

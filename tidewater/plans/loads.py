@@ -33,6 +33,7 @@ from tidewater.sources.landing import land_files, repair_files
 from tidewater.sources.tables import (
     default_warehouse,
     ensure_namespace,
+    publish_folder,
     quote_ident,
     quoted_name,
     read_table,
@@ -502,19 +503,23 @@ def split_valid_rows(
 ) -> DataFrame:
     """Publish rows that pass the validity rules and, separately, those that don't.
 
-    One scan, one write: every row is written once into a folder
-    partitioned by whether it broke a rule, and the two tables are views
-    over the two halves. Quarantined rows carry ``reasons``, the sorted
-    rules they break. Returns the quarantine table.
+    Every row is written once into a folder partitioned by whether it broke a rule, and the
+    two tables are views over the two halves. Each half is a scan and a plain write of its own:
+    one write of both would sort every task's rows by half, in memory. Quarantined rows carry
+    ``reasons``, the sorted rules they break. Returns the quarantine table.
     """
     spark = trips.sparkSession
     cols = trips.columns
-    tagged = trips.withColumn("reasons", tf.broken_rules()).withColumn(
-        "held", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    )
+    tagged = trips.withColumn("reasons", tf.broken_rules())
     ensure_namespace(spark, _namespace(clean_table))
     ensure_namespace(spark, _namespace(quarantine_table))
-    published = replace_table(tagged, quarantine_table + "_all", warehouse, partition_by=["held"])
+    path = version_folder(warehouse, *split_name(quarantine_table + "_all"))
+    read = []
+    for half, rows in (("clean", F.size("reasons") == 0), ("quarantine", F.size("reasons") > 0)):
+        seen = Observation(f"{half}_{uuid.uuid4().hex[:8]}")
+        tagged.observe(seen, F.count(F.lit(1)).alias("rows")).filter(rows).write.parquet(f"{path}/held={half}")
+        read.append(int(seen.get["rows"]))
+    publish_folder(spark, quarantine_table + "_all", path, [*cols, "reasons", "held"])
     base = f"SELECT * FROM {quoted_name(quarantine_table + '_all')}"
     spark.sql(
         f"CREATE OR REPLACE VIEW {quoted_name(clean_table)} AS "
@@ -526,9 +531,9 @@ def split_valid_rows(
     )
     clean = read_table(spark, clean_table).count()
     held = read_table(spark, quarantine_table).count()
-    if clean + held != published.rows_written:
+    if read != [clean + held] * 2:
         raise RuntimeError(
-            f"clean ({clean}) and quarantined ({held}) rows do not add up to {published.rows_written}"
+            f"clean ({clean}) and quarantined ({held}) rows do not add up to the rows read, {read}"
         )
     return read_table(spark, quarantine_table)
 
