@@ -151,6 +151,26 @@ def test_packing_holds_the_ids_of_one_window(monkeypatch):
     assert most <= 102
 
 
+def test_packing_gets_few_texts_at_once(spark, monkeypatch):
+    def count_rows(*_):
+        def count(batches):
+            for batch in batches:
+                values = {"id": 0, "piece": 0, "start": 0, "length": batch.num_rows, "ids": b"", "sequence_id": 0, "offset": 0, "is_open": False}
+                yield pa.RecordBatch.from_pylist([values]).cast(schema)
+
+        kinds = {"piece": pa.int32(), "ids": pa.binary(), "is_open": pa.bool_()}
+        schema = pa.schema([(c.split()[0], kinds.get(c.split()[0], pa.int64())) for c in packing.SCHEMA.split(", ")])
+        return count
+
+    monkeypatch.setattr(packing, "_packer", count_rows)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "'a' AS text")
+    rows = [r.length for r in packing.pack(docs, vocabulary="none").collect()]
+    assert sum(rows) == 3000 and max(rows) <= packing.TEXTS_AT_ONCE
+    assert spark.conf.get(setting) == before
+
+
 def test_words_are_dropped_before_packing_again(spark, texts):
     def kept(batches):
         packing._word_ids(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))

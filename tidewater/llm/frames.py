@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, most: int) -> Iterator[None]:
+    """Queries run inside hand at most ``most`` rows at once to Python functions on Arrow data."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(before, most) if before > 0 else most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def discard(df: DataFrame) -> None:
     """Delete the files behind a frame that ``saved`` returned, once nothing reads it any more."""
     for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()[:1]}:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import saved, table
+from tidewater.llm.frames import arrow_rows, saved, table
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -136,6 +136,8 @@ class WordIds(dict):
         for word in self.new:
             if full or len(word) > REMEMBERED_BYTES:
                 del self[word]
+            else:
+                self[word] = bytes(self[word])  # takes half the memory of an array
         self.new = []
 
 
@@ -232,7 +234,9 @@ def pack(
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    packed = saved(rows.mapInArrow(_packer(vocabulary, length), SCHEMA), "packed")
+    # By default a task holds 10,000 whole texts at once, in Python and outside Spark's heap.
+    with arrow_rows(docs.sparkSession, TEXTS_AT_ONCE):
+        packed = saved(rows.mapInArrow(_packer(vocabulary, length), SCHEMA), "packed")
     part_filled = packed.filter("is_open")
     tasks = -(-(part_filled.agg(F.sum("length")).first()[0] or 0) // WINDOW_TOKENS)
     if tasks:
