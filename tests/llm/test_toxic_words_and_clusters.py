@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.llm import centroids, spellings, toxicity
@@ -138,6 +141,20 @@ def test_spellings_match_full_comparison(spark, monkeypatch):
     check_spellings(spellings.group_spellings(frame(spark, texts)).collect(), texts)
 
 
+def test_comparing_many_similar_words_takes_little_memory():
+    """Words that all begin alike, so that letters are compared for each of two million pairs."""
+    words = ["same" + "".join(w) for w in itertools.islice(itertools.product("abcdefghijklm", repeat=4), 2000)]
+    rows = pd.DataFrame({"key": 1, "tile": 0, "longer": False, "word": words, "n": 2})
+    tracemalloc.start()
+    found = spellings._compare(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = [(a, b) for a, b in itertools.permutations(words[:200], 2) if sum(x != y for x, y in zip(a, b)) == 1]
+    early = set(words[:200])
+    assert sorted(near) == sorted((a, b) for a, b in zip(found["word"], found["near"]) if {a, b} <= early)
+    assert near and most < 50e6
+
+
 def test_no_words_give_no_rows(spark):
     assert spellings.group_spellings(frame(spark, [None, "short words"])).count() == 0
     assert spellings.group_spellings(frame(spark, [])).count() == 0

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import saved
+from tidewater.llm.frames import arrow_rows, saved
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
@@ -30,8 +30,12 @@ FREQUENT = 1e-4
 LONGEST_GRAM = 4
 # Words under one index key are compared in tiles of about this many.
 TILE_WORDS = 2000
+# The letters of about this many pairs are compared at once.
+PAIRS = 100_000
 # Counters are handed on when they hold this many entries.
-HELD = 500_000
+HELD = 100_000
+# Texts handed to a task's Python code at once.
+TEXTS = 1000
 
 # Long enough runs of ASCII and Latin-1 letters, as bytes of Latin-1; other characters become "?".
 RUN = re.compile(rb"[a-z\xc0-\xff]{%d,}" % LEAST_LETTERS)
@@ -166,27 +170,32 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Near words among rows with equal keys; rows are sorted by key and tile."""
     words = np.array([w.encode("latin-1") for w in rows["word"]], "S")
     keys, tiles, longer = (rows[c].to_numpy() for c in ("key", "tile", "longer"))
-    heads, tails = _ends(words, np.char.str_len(words))
+    sizes = np.char.str_len(words)
+    heads, tails = _ends(words, sizes)
     # How many rows with the same key follow each row.
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])]))
     ends = np.append(starts[1:], len(rows))
     following = np.repeat(ends, ends - starts) - np.arange(len(rows)) - 1
-    lefts, rights = [], []
+    lefts, rights, waiting, pairs = [], [], [], 0
     at, step = np.flatnonzero(following), 1
     while len(at):
         # Each row meets the one ``step`` further on, as long as that has the same key.
         to = at + step
         # One letter leaves the first or the last three letters as they are.
         close = ((heads[at] == heads[to]) | (tails[at] == tails[to])) & ~(longer[at] & longer[to])
-        lefts.append(at[close])
-        rights.append(to[close])
+        waiting.append((at[close], to[close]))
+        pairs += len(waiting[-1][0])
         step += 1
         at = at[following[at] >= step]
+        if pairs >= PAIRS or not len(at):
+            left, right = map(np.concatenate, zip(*waiting, strict=True))
+            swap = sizes[left] > sizes[right]
+            left, right = np.where(swap, right, left), np.where(swap, left, right)
+            near = one_letter_apart(words[left], words[right])
+            lefts.append(left[near])
+            rights.append(right[near])
+            waiting, pairs = [], 0
     left, right = np.concatenate([*lefts, at]), np.concatenate([*rights, at])
-    swap = np.char.str_len(words[left]) > np.char.str_len(words[right])
-    left, right = np.where(swap, right, left), np.where(swap, left, right)
-    near = one_letter_apart(words[left], words[right])
-    left, right = left[near], right[near]
     here, there = np.concatenate([left, right]), np.concatenate([right, left])
     texts, counts = rows["word"].to_numpy(), rows["n"].to_numpy()
     return pd.DataFrame({"word": texts[here], "near": texts[there], "near_n": counts[there]})
@@ -248,7 +257,8 @@ def group_spellings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     frequent as the word; ``root`` is where following forms ends, the word itself without one.
     Documents without words give no rows.
     """
-    words = saved(count_words(docs, text_col), "words")
+    with arrow_rows(docs.sparkSession, TEXTS):
+        words = saved(count_words(docs, text_col), "words")
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best")
     )
